@@ -87,3 +87,39 @@ def orphan_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
         "bar_messages": valid_bars(spark, data_dir).select("symbol"),
     }
     return quality.orphan_symbols(sources, table(spark, data_dir, "symbols"))
+
+
+def backfill_result_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Recompute the four result tables from landed history and write them.
+
+    History is first reduced to one bar per (symbol, id) (revisions win), then the
+    per-bar means and trends, the monthly volumes and the five-day surge windows
+    are written with overwrite, so a rerun leaves every table as it was. Returns the
+    row count of each written table, read back from storage.
+    """
+    from barlake.functions.bar_math import ohlc_mean, trend
+    from barlake.operators.windows import window_volume_stats
+    from barlake.session import run_folder
+
+    use_utc(spark)
+    folder = folder or run_folder(spark, "backfill")
+    bars = hist.revised_history(table(spark, data_dir, "bar_history"))
+    outputs = {
+        "avg_by_day": bars.select("symbol", "id", "time",
+                                  ohlc_mean(F.col("open"), F.col("high"), F.col("low"), F.col("close")).alias("avg_by_day")),
+        "trend_by_day": bars.select("symbol", "id", "time", "open", "close",
+                                    trend(F.col("open"), F.col("close")).alias("trend")),
+        "volume_by_month": bars.groupBy("symbol", F.month("time").alias("month"))
+                               .agg(F.sum("volume").alias("total_by_month")),
+        "mutation_check": window_volume_stats(bars),
+    }
+    written = []
+    for name, df in outputs.items():
+        path = f"{folder}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        written.append(spark.read.parquet(path).groupBy().count().select(F.lit(name).alias("table"),
+                                                                          F.col("count").alias("rows")))
+    out = written[0]
+    for w in written[1:]:
+        out = out.unionByName(w)
+    return out
