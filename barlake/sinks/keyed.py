@@ -69,7 +69,7 @@ class KeyedTable:
         if not self._staged(spark, batch_id):
             incoming = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).withColumn(PART, self.partition())
             merged = self._resolve(incoming)
-            if _exists(spark, f"{self.path}/_SUCCESS"):
+            if _exists(spark, self.path):
                 touched = incoming.select(PART).distinct()
                 stored = (spark.read.schema(merged.schema).parquet(self.path)
                           .join(F.broadcast(touched), PART, "left_semi"))
