@@ -30,7 +30,6 @@ def _max_valid_time(spark, data_dir):
 
 
 def test_keyed_bar_tables_equal_current_bars(spark, data_dir):
-    bars = current.current_bars(spark, data_dir) if hasattr(current, "current_bars") else None
     from barlake.plans.common import current_bars
     bars = current_bars(spark, data_dir)
     means = bars.select("symbol", "id", "time",
@@ -110,3 +109,69 @@ def test_volume_surge_stream_matches_batch_when_in_order(spark, data_dir):
     assert streamed.count() == batch.count()
     agree = streamed.alias("s").join(batch.alias("b"), ["symbol", "id"]).where("s.surge = b.surge").count()
     assert agree >= 0.95 * batch.count()
+
+
+def _write_batches(folder, batches):
+    """Write one Parquet file per micro-batch of made-up bar messages for symbol AAA."""
+    import json
+    import time as _time
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    offset = 0
+    sent = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    for i, bars in enumerate(batches):
+        rows = []
+        for day, volume, close in bars:
+            value = {"time": f"2024-{day} 00:00:00", "open": 10.0, "high": 12.0, "low": 9.0, "close": close,
+                     "volume": volume, "id": f"2024{day.replace('-', '')}", "symbol": "AAA"}
+            rows.append({"key": b"AAA", "value": json.dumps(value).encode(), "topic": "md.bars.eod",
+                         "partition": 0, "offset": offset, "timestamp": sent, "timestampType": 0})
+            offset += 1
+            sent += dt.timedelta(seconds=1)
+        path = os.path.join(folder, f"batch-{i:03d}.parquet")
+        schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+                            ("partition", pa.int32()), ("offset", pa.int64()),
+                            ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())])
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), path)
+        os.utime(path, (_time.time() - 1000 + i, _time.time() - 1000 + i))
+
+
+def test_scripted_micro_batches(spark):
+    from barlake.sinks.outputs import append_folder
+    from barlake.sources.topic import file_stream
+
+    folder = tempfile.mkdtemp(prefix="script-")
+    source = os.path.join(folder, "topic")
+    os.makedirs(source)
+    _write_batches(source, [
+        [("01-02", 100, 11.0), ("01-03", 200, 11.0), ("01-04", 300, 11.0), ("01-05", 400, 11.0)],
+        [("01-08", 10, 11.0), ("01-09", 10, 11.0), ("01-10", 10, 11.0), ("01-11", 10, 11.0), ("01-12", 10, 11.0)],
+        [("01-15", 500, 11.0)],
+        [("02-01", 700, 11.0)],
+        [("01-06", 900, 11.0), ("01-15", 500, 9.5)],
+    ])
+    stream = jobs.decoded_stream(file_stream(spark, source, "*.parquet", max_files_per_trigger=1))
+    months = KeyedTable(f"{folder}/months", ("symbol", "month"), partition=lambda: F.col("month"))
+    bars = jobs.bar_table(f"{folder}/bars")
+    queries = [
+        jobs.start_upsert(jobs.volume_by_month_stream(stream), months, f"{folder}/ck-months", mode="update",
+                          interval=None),
+        jobs.start_upsert(jobs.trend_by_day_stream(stream), bars, f"{folder}/ck-bars", interval=None),
+        append_folder(jobs.mutation_check_stream(stream), f"{folder}/windows", f"{folder}/ck-windows",
+                      interval=None),
+    ]
+    for q in queries:
+        jobs._finish(q)
+    assert {(r["month"], r["total_by_month"]) for r in months.read(spark).collect()} == {(1, 2950), (2, 700)}
+    windows = {(r["window_start"].date().isoformat(), r["total_volume"], r["avg_volume"])
+               for r in spark.read.parquet(f"{folder}/windows").collect()}
+    # The late 01-06 bar is dropped by the closed 01-03 window; the repeated 01-15 bar counts.
+    assert windows == {("2023-12-29", 100, 100.0), ("2024-01-03", 900, 300.0),
+                       ("2024-01-08", 50, 10.0), ("2024-01-13", 1000, 500.0)}
+    table = {r["id"]: r for r in bars.read(spark).collect()}
+    assert len(table) == 12
+    # The correction of 01-15 arrived last, so it wins.
+    assert table["20240115"]["close"] == 9.5 and table["20240115"]["trend"] == "Down"
+    assert table["20240102"]["trend"] == "Up"
