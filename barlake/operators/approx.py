@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.operators.resample import unique_trades
 
 # Relative standard deviation of the distinct-count sketch (1%: errors near 5% are
 # about five standard deviations away).
@@ -30,9 +29,8 @@ def symbols_per_day(trades: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
 def qty_quantiles(trades: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per symbol over unique trades with a qty: exact count and approximate median
     and 95th percentile of qty (each an actual qty of the symbol)."""
-    priced = unique_trades(trades.select("trade_id", "symbol", "qty", "received_at"),
-                           ("trade_id", "symbol", "qty", "received_at"))
-    with_qty = priced.where(F.col("qty").isNotNull())
+    # Re-deliveries repeat the whole trade, so a hash distinct removes them.
+    with_qty = trades.select("trade_id", "symbol", "qty").where(F.col("qty").isNotNull()).distinct()
     agg = with_qty.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("qty", [0.5, 0.95], accuracy).alias("_q"))

@@ -32,8 +32,7 @@ def decode(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"))
     non-JSON value gives NULL in every field except symbol. ``keep`` names message
     columns carried through (partition, offset, timestamp, ...).
     """
-    text = payload_text(F.col("value"))
-    parsed = messages.select(*keep, F.col("key"), text.alias("_text"), parse_payload(text).alias("_d"))
+    parsed = messages.select(*keep, F.col("key"), parse_once(payload_text(F.col("value"))))
     raw = payload_fields(F.col("_text"))
     prices = [strict_price(F.col(f"_d.{p}"), raw[p]).alias(p) for p in PRICE_FIELDS]
     return parsed.select(
@@ -46,6 +45,21 @@ def decode(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"))
     )
 
 
+def parse_once(text: Column, with_fields: bool = False) -> Column:
+    """Columns ``_text`` (the payload) and ``_d`` (the parsed struct), and ``_raw`` (its
+    fields as text) when asked, produced by a generator.
+
+    Filters on decoded fields (such as the valid-bar test) would otherwise be pushed
+    below the projection with the parse copied into them, parsing each message once
+    per referenced field. A generator is a boundary the optimizer does not push
+    through, so every message is parsed exactly once.
+    """
+    parts = [text.alias("_text"), parse_payload(text).alias("_d")]
+    if with_fields:
+        parts.append(payload_fields(text).alias("_raw"))
+    return F.inline(F.array(F.struct(*parts)))
+
+
 def narrow(bars: DataFrame) -> DataFrame:
     """The reference's narrow types: 32-bit float prices (nearest float) and a 32-bit
     volume, NULL when the volume does not fit."""

@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.codec import parse_bar_time, parse_payload, payload_fields, payload_text, strict_price
-from barlake.operators.messages import INT32_MAX, INT32_MIN, is_valid
+from barlake.functions.codec import parse_bar_time, payload_text, strict_price
+from barlake.operators.messages import INT32_MAX, INT32_MIN, is_valid, parse_once
 from barlake.schema import PRICE_FIELDS
 
 REASON_NOT_JSON = "not_json"
@@ -29,9 +29,7 @@ def classify(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"
     status, the decoded bar and the raw text come along, so one pass feeds both the
     good-bar output and the quarantine table.
     """
-    text = payload_text(F.col("value"))
-    base = messages.select(*keep, "key", text.alias("_text"), parse_payload(text).alias("_d"),
-                           payload_fields(text).alias("_raw"))
+    base = messages.select(*keep, "key", parse_once(payload_text(F.col("value")), with_fields=True))
     decoded = {
         "symbol": F.col("_d.symbol"),
         "id": F.col("_d.id"),

@@ -1,11 +1,13 @@
 """Roll trades up into OHLCV bars, and daily bars up into monthly bars.
 
-Trades are first made unique per trade_id with a hash aggregation on trade_id: a
-high-cardinality, evenly spread key, so the largest table shuffles without skew.
+Trades are first made unique per trade_id with a hash aggregation keyed by the
+trade's values, led by trade_id: a high-cardinality, evenly spread key, so the
+largest table shuffles without skew.
 The OHLCV aggregate that follows is keyed by (symbol, bucket) and runs with partial
 aggregation, so even a hot symbol sends only one partial row per bucket and map
-task through the second shuffle. ``min_by``/``max_by`` over an ordering struct give
-open and close without sorting.
+task through the second shuffle. Open and close are ``min_by``/``max_by`` over an
+exact (ts, trade_id) ordering struct; Spark runs that as a sort-based partial
+aggregation, so each map task sorts its own rows and only partial rows shuffle.
 """
 
 from __future__ import annotations
@@ -40,9 +42,15 @@ def _ohlcv(grouped, price: str = "price", qty: str = "qty", order: Column | None
 
 
 def priced_trades(trades: DataFrame) -> DataFrame:
-    """Unique trades with a price, reduced to the columns bars need."""
-    cols = ("trade_id", "symbol", "ts", "price", "qty", "received_at")
-    return unique_trades(trades.select(*cols), cols).where(F.col("price").isNotNull())
+    """Unique trades with a price, reduced to the columns bars need.
+
+    A re-delivered trade repeats every value of the first delivery, so a plain
+    ``distinct`` over the needed columns removes it. That is a hash aggregation with
+    partial aggregation on fixed columns, cheaper than resolving copies by arrival
+    time, which needs sort-based aggregation (see :func:`unique_trades`).
+    """
+    cols = ("trade_id", "symbol", "ts", "price", "qty")
+    return trades.select(*cols).where(F.col("price").isNotNull()).distinct()
 
 
 def trades_to_daily_bars(trades: DataFrame) -> DataFrame:
