@@ -76,6 +76,20 @@ def trades_to_interval_bars(trades: DataFrame, interval: str = "1 minute") -> Da
                        "open", "high", "low", "close", "volume", "trade_count")
 
 
+def trades_to_daily_vwap(trades: DataFrame) -> DataFrame:
+    """Volume-weighted average price per (symbol, UTC date) over unique priced trades
+    with a qty: sum(price * qty) / sum(qty), with the traded volume and trade count."""
+    priced = priced_trades(trades).where(F.col("qty").isNotNull())
+    day = F.to_date("ts")
+    daily = priced.groupBy("symbol", day.alias("day")).agg(
+        F.sum(F.col("price") * F.col("qty")).alias("_notional"),
+        F.sum("qty").alias("volume"),
+        F.count(F.lit(1)).alias("trade_count"))
+    time = F.to_timestamp(F.col("day"))
+    return daily.select("symbol", date_key(time).alias("id"),
+                        (F.col("_notional") / F.col("volume")).alias("vwap"), "volume", "trade_count")
+
+
 def month_start(time: Column) -> Column:
     """First day of a timestamp's UTC month, as a date."""
     return F.trunc(F.to_date(time), "month")

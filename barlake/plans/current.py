@@ -96,3 +96,13 @@ def top_symbols_by_monthly_volume(spark: SparkSession, data_dir: str, top: int =
 def merge_history_with_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current bar per (symbol, id) from landed history, overridden by stream bars."""
     return hist.merge_with_stream(table(spark, data_dir, "bar_history"), current_bars(spark, data_dir))
+
+
+def history_stream_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that both the landed history and the topic carry, with each field on which they disagree."""
+    return hist.overlap_mismatches(table(spark, data_dir, "bar_history"), current_bars(spark, data_dir))
+
+
+def bars_outside_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current bars dated before their symbol's listing or on/after its delisting."""
+    return hist.outside_listing(current_bars(spark, data_dir), table(spark, data_dir, "symbols"))

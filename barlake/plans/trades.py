@@ -51,6 +51,20 @@ FROM w
 """
 
 
+# DuckDB statement of the daily volume-weighted average price.
+DAILY_VWAP_SQL = """
+WITH u AS (SELECT DISTINCT trade_id, symbol, ts, price, qty FROM trades WHERE price IS NOT NULL AND qty IS NOT NULL)
+SELECT symbol, strftime(CAST(timezone('UTC', ts) AS DATE), '%Y%m%d') AS id,
+       sum(price * qty) / sum(qty) AS vwap, CAST(sum(qty) AS BIGINT) AS volume, count(*) AS trade_count
+FROM u GROUP BY symbol, CAST(timezone('UTC', ts) AS DATE)
+"""
+
+
+def daily_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume-weighted average price per symbol and trading day, from unique trades."""
+    return resample.trades_to_daily_vwap(table(spark, data_dir, "trades"))
+
+
 def resample_trades_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily OHLCV bars per symbol from unique priced trades."""
     return resample.trades_to_daily_bars(table(spark, data_dir, "trades"))

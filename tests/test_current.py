@@ -166,3 +166,55 @@ def test_merge_history_with_stream(spark, case):
         g = got[k]
         assert g["origin"] == origin
         assert g["volume"] == row["volume"] and brute.same_float(g["close"], row["close"], 0)
+
+
+def test_history_stream_mismatches(spark, case):
+    data_dir, bars, _ = case
+    from tests.test_current import _history_bars
+    history = _history_bars(data_dir)
+    want = set()
+    for k, h in history.items():
+        if k not in bars:
+            continue
+        s = bars[k]
+        for f in ("open", "high", "low", "close", "volume"):
+            a, b = h[f], s[f]
+            same = (a is None and b is None) or (a is not None and b is not None and
+                                                 (a == b or (isinstance(a, float) and isinstance(b, float)
+                                                             and math.isnan(a) and math.isnan(b))))
+            if not same:
+                want.add((*k, f))
+    got = {(r["symbol"], r["id"], r["field"]) for r in plans.history_stream_mismatches(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_bars_outside_listing(spark, case):
+    data_dir, bars, symbols = case
+    want = set()
+    for (symbol, id_), b in bars.items():
+        s = symbols.get(symbol)
+        if s is None:
+            continue
+        day = dt.date(int(id_[:4]), int(id_[4:6]), int(id_[6:8]))
+        if day < s["listed_on"]:
+            want.add((symbol, id_, "before_listing"))
+        elif s["delisted_on"] is not None and day >= s["delisted_on"]:
+            want.add((symbol, id_, "after_delisting"))
+    got = {(r["symbol"], r["id"], r["issue"]) for r in plans.bars_outside_listing(spark, data_dir).collect()}
+    assert got == want
+
+
+def _history_bars(data_dir):
+    def rank(r):
+        def num(v):
+            return (0, 0.0) if v is None else (2, 0.0) if math.isnan(v) else (1, v)
+        return (r["source_file"], num(r["volume"]), num(r["close"]), num(r["open"]), num(r["high"]), num(r["low"]))
+
+    history = {}
+    for r in brute.rows(data_dir, "bar_history"):
+        if r["time"] is None:
+            continue
+        key = (r["symbol"], r["time"].astimezone(dt.timezone.utc).strftime("%Y%m%d"))
+        if key not in history or rank(r) > rank(history[key]):
+            history[key] = r
+    return history

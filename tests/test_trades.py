@@ -22,6 +22,7 @@ def data_dir(request):
     (plans.resample_trades_intraday, plans.RESAMPLE_TRADES_INTRADAY_SQL),
     (plans.dedup_trades, plans.DEDUP_TRADES_SQL),
     (plans.trades_bars_surge, plans.TRADES_BARS_SURGE_SQL),
+    (plans.daily_vwap, plans.DAILY_VWAP_SQL),
 ])
 def test_matches_sql(spark, data_dir, job, sql):
     assert_same(job(spark, data_dir), duck(data_dir, sql))
