@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 UP = "Up"
 DOWN = "Down"
 
-# The reference's surge factor: a volume at least this many times its baseline.
+# The original consumer's surge factor: a volume at least this many times its baseline.
 SURGE_FACTOR = 5
 
 

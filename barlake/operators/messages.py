@@ -61,7 +61,7 @@ def parse_once(text: Column, with_fields: bool = False) -> Column:
 
 
 def narrow(bars: DataFrame) -> DataFrame:
-    """The reference's narrow types: 32-bit float prices (nearest float) and a 32-bit
+    """The original consumer's narrow types: 32-bit float prices (nearest float) and a 32-bit
     volume, NULL when the volume does not fit."""
     volume = F.col("volume")
     return bars.select(

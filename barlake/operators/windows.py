@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.bar_math import SURGE_FACTOR, surge_flag
 
-# Length of the reference's tumbling volume windows, aligned to 1970-01-01 00:00 UTC.
+# Length of the original consumer's tumbling volume windows, aligned to 1970-01-01 00:00 UTC.
 WINDOW_DURATION = "5 days"
 
 

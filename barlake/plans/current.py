@@ -106,3 +106,13 @@ def history_stream_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def bars_outside_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current bars dated before their symbol's listing or on/after its delisting."""
     return hist.outside_listing(current_bars(spark, data_dir), table(spark, data_dir, "symbols"))
+
+
+def write_merged_bars(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the merged history-and-stream bar table keyed on (symbol, id), partitioned
+    by the bar's month. Each key lives in exactly one month, and the months present are
+    replaced whole, so a rerun leaves the table unchanged."""
+    from barlake.sinks.tables import overwrite_table
+
+    merged = merge_history_with_stream(spark, data_dir).withColumn("month", F.substring("id", 1, 6))
+    overwrite_table(merged, path, ("month",))

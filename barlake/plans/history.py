@@ -123,3 +123,14 @@ def backfill_result_tables(spark: SparkSession, data_dir: str, folder: str | Non
     for w in written[1:]:
         out = out.unionByName(w)
     return out
+
+
+def write_clean_history(spark: SparkSession, data_dir: str, clean_path: str, quarantine_path: str) -> None:
+    """Split landed history: rows breaking no rule to ``clean_path``, offending rows with
+    their rules to ``quarantine_path``. Both are rewritten whole on every run."""
+    from barlake.sinks.tables import overwrite_table
+
+    ruled = hist.with_rules(table(spark, data_dir, "bar_history")).persist()
+    overwrite_table(ruled.where(F.size("rules") == 0).drop("rules"), clean_path)
+    overwrite_table(ruled.where(F.size("rules") > 0), quarantine_path)
+    ruled.unpersist()

@@ -23,7 +23,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_messages_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same decoding with the reference's narrow types (FLOAT prices, INT volume)."""
+    """The same decoding with the original consumer's narrow types (FLOAT prices, INT volume)."""
     return msg.narrow(decode_messages(spark, data_dir))
 
 
@@ -35,7 +35,7 @@ def avg_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_by_day_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price mean as the reference computes it: prices and partial sums in 32 bits.
+    """The price mean in the original consumer's 32-bit arithmetic: prices and partial sums as floats.
 
     Validity is judged on the wide decoding, which the narrow one does not change.
     """
@@ -52,7 +52,7 @@ def trend_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total volume per symbol and month number 1-12, all years merged (as the reference does)."""
+    """Total volume per symbol and month number 1-12, all years merged (the original consumer's grouping)."""
     bars = valid_bars(spark, data_dir)
     return (bars.groupBy("symbol", F.month("time").alias("month"))
             .agg(F.sum("volume").alias("total_by_month")))
@@ -66,7 +66,7 @@ def volume_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mutation_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-day epoch-aligned volume windows per symbol with the reference's flag."""
+    """Five-day epoch-aligned volume windows per symbol with the original consumer's flag."""
     return windows.window_volume_stats(valid_bars(spark, data_dir))
 
 
@@ -117,3 +117,20 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def restart_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per result query, the messages still to process after a stop, with the batch id to resume at."""
     return topic.pending_messages(table(spark, data_dir, "bar_messages"), table(spark, data_dir, "offset_commits"))
+
+
+def write_quarantine_split(spark: SparkSession, data_dir: str, good_path: str, quarantine_path: str) -> None:
+    """Route every topic message in one pass: valid bars to ``good_path`` (replacing the
+    months they cover), the rest with their raw text and reason to ``quarantine_path``
+    (rewritten whole). Bad messages never stop the job, and a rerun changes nothing."""
+    from barlake.sinks.tables import overwrite_table
+
+    messages = msg.on_topic(table(spark, data_dir, "bar_messages"))
+    classified = quality.classify(messages).persist()
+    good = classified.where(F.col("status") == quality.STATUS_GOOD).select(
+        *DECODED_COLUMNS, month_start(F.col("time")).alias("month_start"))
+    bad = classified.where(F.col("status") == quality.STATUS_QUARANTINED).select(
+        "partition", "offset", "reason", F.col("raw_value").alias("value"))
+    overwrite_table(good, good_path, ("month_start",))
+    overwrite_table(bad, quarantine_path)
+    classified.unpersist()

@@ -102,3 +102,22 @@ def test_nan_price_published_bare(spark):
     assert '"close":NaN' in value and '"volume":null' in value
     back = decode(bar_messages(bar), keep=()).collect()[0]
     assert math.isnan(back["close"]) and back["volume"] is None and back["id"] == "20240102"
+
+
+def test_writers_are_idempotent(spark, data_dir, tmp_path):
+    from barlake.plans import current, messages
+    out = str(tmp_path)
+    for _ in range(2):
+        plans.write_clean_history(spark, data_dir, f"{out}/clean", f"{out}/bad")
+        messages.write_quarantine_split(spark, data_dir, f"{out}/good", f"{out}/quarantine")
+        current.write_merged_bars(spark, data_dir, f"{out}/merged")
+    clean = spark.read.parquet(f"{out}/clean")
+    bad = spark.read.parquet(f"{out}/bad")
+    assert clean.count() + bad.count() == spark.read.parquet(f"{data_dir}/bar_history.parquet").count()
+    good = spark.read.parquet(f"{out}/good")
+    quarantined = spark.read.parquet(f"{out}/quarantine")
+    total = messages.decode_messages(spark, data_dir).count()
+    assert good.count() + quarantined.count() == total
+    merged = spark.read.parquet(f"{out}/merged")
+    assert merged.count() == merged.select("symbol", "id").distinct().count()
+    assert merged.count() == current.merge_history_with_stream(spark, data_dir).count()
