@@ -193,30 +193,38 @@ SURGE_STATE = T.StructType([
 
 
 def _surge_updater(lookback: int, factor: float, keep: int):
-    """Per symbol: keep the latest ``keep`` bars (by time, id) in state; for each
-    arriving bar, in topic order, replace its earlier version and compare its volume
-    with the mean of the ``lookback`` bars before it."""
+    """Per symbol: keep the latest ``keep`` bars (by time, id) in state. Each arriving
+    bar, in topic order, replaces its earlier version; then it and the ``lookback`` bars
+    after it (whose baselines include it) are re-evaluated against the mean of the
+    ``lookback`` bars before each, and emitted stamped with the arriving message's
+    order, so the keyed table keeps the latest evaluation of every bar."""
+    def evaluate(ordered, j):
+        prior = [v for _, _, v in ordered[max(0, j - lookback):j]]
+        known = [v for v in prior if not np.isnan(v)]
+        baseline = float(np.mean(known)) if len(prior) == lookback and known else None
+        volume = ordered[j][2]
+        surge = bool(baseline is not None and not np.isnan(volume) and volume >= factor * baseline)
+        return baseline, surge
+
     def update(key, frames, state):
-        bars = {}
+        volumes = {}
         if state.exists:
-            ids, times, volumes = state.get
-            bars = {i: (t, v) for i, t, v in zip(ids, times, volumes)}
+            ids, times, vols = state.get
+            volumes = {i: (t, v) for i, t, v in zip(ids, times, vols)}
         out = []
         for pdf in frames:
             for row in pdf.sort_values(["_ts", "_offset"], kind="stable").to_dict("records"):
                 micros = int(pd.Timestamp(row["time"]).value // 1000)
-                volume = np.nan if pd.isna(row["volume"]) else float(row["volume"])
-                bars[row["id"]] = (micros, volume)
-                ordered = sorted(bars.items(), key=lambda kv: (kv[1][0], kv[0]))
-                pos = next(i for i, kv in enumerate(ordered) if kv[0] == row["id"])
-                prior = [v for _, (_, v) in ordered[max(0, pos - lookback):pos]]
-                known = [v for v in prior if not np.isnan(v)]
-                baseline = float(np.mean(known)) if len(prior) == lookback and known else None
-                surge = bool(baseline is not None and not np.isnan(volume) and volume >= factor * baseline)
-                out.append((key[0], row["id"], row["time"], None if np.isnan(volume) else int(volume),
-                            baseline, surge, row["_ts"], row["_offset"], row["_partition"]))
-        latest = sorted(bars.items(), key=lambda kv: (kv[1][0], kv[0]))[-keep:]
-        state.update(([i for i, _ in latest], [t for _, (t, _) in latest], [v for _, (_, v) in latest]))
+                volumes[row["id"]] = (micros, np.nan if pd.isna(row["volume"]) else float(row["volume"]))
+                ordered = sorted(((t, i, v) for i, (t, v) in volumes.items()))
+                pos = next(j for j, (_, i, _) in enumerate(ordered) if i == row["id"])
+                for j in range(pos, min(len(ordered), pos + lookback + 1)):
+                    t, bar_id, v = ordered[j]
+                    baseline, surge = evaluate(ordered, j)
+                    out.append((key[0], bar_id, pd.Timestamp(t * 1000), None if np.isnan(v) else int(v),
+                                baseline, surge, row["_ts"], row["_offset"], row["_partition"]))
+        latest = sorted(((t, i, v) for i, (t, v) in volumes.items()))[-keep:]
+        state.update(([i for _, i, _ in latest], [t for t, _, _ in latest], [v for _, _, v in latest]))
         yield pd.DataFrame(out, columns=SURGE_OUTPUT.fieldNames())
     return update
 
@@ -225,7 +233,8 @@ def volume_surge_stream(decoded: DataFrame, lookback: int = BASELINE_BARS, facto
                         keep: int = 64) -> DataFrame:
     """Flag arriving bars whose volume is ``factor`` times the mean of the symbol's
     previous ``lookback`` bars. State per symbol is bounded to the latest ``keep``
-    bars, which also absorbs late bars up to that depth."""
+    bars; late bars and corrections within that depth also re-evaluate the bars
+    after them, so the upserted table matches the batch result."""
     bars = msg.valid_bars(decoded).select(
         "symbol", "id", "time", "volume", F.col("timestamp").alias("_ts"),
         F.col("offset").alias("_offset"), F.col("partition").alias("_partition"))

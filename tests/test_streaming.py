@@ -103,12 +103,13 @@ def test_restart_resumes_without_repeats(spark, data_dir):
     _same(out.select("symbol", "id", "time", "avg_by_day"), jobs.stream_avg_by_day(spark, data_dir))
 
 
-def test_volume_surge_stream_matches_batch_when_in_order(spark, data_dir):
+def test_volume_surge_stream_matches_batch(spark, data_dir):
     streamed = jobs.stream_volume_surge(spark, data_dir)
     batch = current.volume_surge(spark, data_dir)
     assert streamed.count() == batch.count()
-    agree = streamed.alias("s").join(batch.alias("b"), ["symbol", "id"]).where("s.surge = b.surge").count()
-    assert agree >= 0.95 * batch.count()
+    joined = streamed.alias("s").join(batch.alias("b"), ["symbol", "id"])
+    assert joined.where("s.surge = b.surge AND s.baseline <=> b.baseline AND s.volume <=> b.volume").count() \
+        == batch.count()
 
 
 def _write_batches(folder, batches):
