@@ -1,0 +1,43 @@
+"""Coerce loosely typed bar rows (vendor exports, CSV with text columns) to the bar schema."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from barlake.functions.codec import date_key
+
+# Positional layout of a vendor export: time, open, high, low, close, volume.
+EXPORT_COLUMNS = ("time", "open", "high", "low", "close", "volume")
+
+BAR_TYPES = {"time": T.TimestampType(), "open": T.DoubleType(), "high": T.DoubleType(), "low": T.DoubleType(),
+             "close": T.DoubleType(), "volume": T.LongType(), "id": T.StringType(), "symbol": T.StringType()}
+COMPAT_TYPES = {**BAR_TYPES, "open": T.FloatType(), "high": T.FloatType(), "low": T.FloatType(),
+                "close": T.FloatType(), "volume": T.IntegerType()}
+
+
+def typed_bars(df: DataFrame, by_position: bool = False, lenient: bool = True, compat: bool = False,
+               symbol: str | None = None) -> DataFrame:
+    """Typed bars from ``df``.
+
+    ``by_position`` binds the first six columns as time, open, high, low, close,
+    volume (a vendor export); otherwise columns bind by name. ``lenient`` turns a value
+    that does not convert into NULL (``try_cast``); strict mode raises on it. A
+    missing id is derived from time as yyyyMMdd; ``symbol`` fills a missing symbol
+    column. ``compat`` gives the narrow 32-bit types of the original consumer.
+    """
+    types = COMPAT_TYPES if compat else BAR_TYPES
+    if by_position:
+        df = df.select(*[F.col(c).alias(n) for c, n in zip(df.columns, EXPORT_COLUMNS)],
+                       *df.columns[len(EXPORT_COLUMNS):])
+    def convert(name):
+        col, target = F.col(name), types[name]
+        return (col.try_cast(target) if lenient else col.cast(target)).alias(name)
+    out = df.select(*[convert(c) for c in EXPORT_COLUMNS if c in df.columns],
+                    *[convert(c) for c in ("id", "symbol") if c in df.columns])
+    if "id" not in out.columns:
+        out = out.withColumn("id", date_key(F.col("time")))
+    if "symbol" not in out.columns:
+        out = out.withColumn("symbol", F.lit(symbol).cast("string"))
+    return out.select("symbol", "id", *EXPORT_COLUMNS)

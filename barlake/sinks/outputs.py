@@ -75,3 +75,35 @@ def jdbc_create_table(empty: DataFrame, url: str, table: str, properties: dict,
     if column_types:
         writer = writer.option("createTableColumnTypes", column_types)
     writer.jdbc(url, table, mode="ignore", properties=properties)
+
+
+# Column types of the result tables in a database (volumes widened to BIGINT).
+RESULT_TABLE_TYPES = {
+    "stock_1": "symbol VARCHAR(16), id VARCHAR(50), time TIMESTAMP, open DOUBLE PRECISION, "
+               "high DOUBLE PRECISION, low DOUBLE PRECISION, close DOUBLE PRECISION, volume BIGINT, test VARCHAR(50)",
+    "avg_by_day": "symbol VARCHAR(16), id VARCHAR(50), time TIMESTAMP, avg_by_day DOUBLE PRECISION",
+    "trend_by_day": "symbol VARCHAR(16), id VARCHAR(50), time TIMESTAMP, open DOUBLE PRECISION, "
+                    "close DOUBLE PRECISION, trend VARCHAR(50)",
+    "volume_by_month": "symbol VARCHAR(16), month INTEGER, total_by_month BIGINT",
+    "mutation_check": "symbol VARCHAR(16), window_start TIMESTAMP, window_end TIMESTAMP, total_volume BIGINT, "
+                      "avg_volume DOUBLE PRECISION, mutation_check BOOLEAN",
+}
+
+
+def create_result_tables(spark, url: str, properties: dict, tables=RESULT_TABLE_TYPES) -> None:
+    """Create the result tables in a database if they do not exist (columns only)."""
+    from pyspark.sql import types as T
+    for name, columns in tables.items():
+        fields = [c.strip().split(" ")[0] for c in columns.split(",")]
+        empty = spark.createDataFrame([], T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+        jdbc_create_table(empty, url, name, properties, columns)
+
+
+def start_jdbc_append(stream: DataFrame, url: str, table: str, properties: dict, checkpoint: str,
+                      mode: str = "append", interval: str | None = TRIGGER_INTERVAL):
+    """Insert every micro-batch of ``stream`` into a database table. Inserts are
+    at-least-once: a replayed batch inserts again, so keyed tables should be fed
+    through an upsert instead."""
+    writer = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, _: jdbc_append(batch, url, table, properties)))
+    return trigger(writer, interval).start()
