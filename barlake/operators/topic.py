@@ -32,33 +32,44 @@ def partition_stats(messages: DataFrame) -> DataFrame:
     )
 
 
-def late_bars(decoded: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS, bucket: str = "hour") -> DataFrame:
+def late_bars(decoded: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS, slices: int | None = None) -> DataFrame:
     """Valid bars that arrive behind the event-time watermark.
 
     For each valid bar, W is the largest ``time`` among valid bars sent strictly
     earlier (over all partitions and symbols) minus the delay. A bar is late when
-    time < W. The running maximum is a distributed prefix scan: send times are cut
-    into buckets; a small table of per-bucket maxima gives the maximum of all earlier
-    buckets, and a window inside each bucket gives the running maximum of earlier
-    sends in the same bucket. No step gathers the topic into one task.
+    time < W.
+
+    The running maximum is a distributed prefix scan that stays balanced under
+    bursts: messages are first reduced to one row per send time (partial
+    aggregation), those rows are cut into ``slices`` ranges of equal size at
+    approximate quantiles of the send time, a window inside each slice gives the
+    maximum of earlier send times there, and a table of one row per slice gives the
+    maximum of all earlier slices. Each bar then meets its send time's watermark in
+    an equi-join.
     """
-    bars = valid_bars(decoded).select(
-        "partition", "offset", "symbol", "time", "timestamp",
-        F.date_trunc(bucket, "timestamp").alias("_bucket"))
-    per_bucket = bars.groupBy("_bucket").agg(F.max("time").alias("_bucket_max"))
-    # One row per bucket of send time: bounded by the topic's time span, not its size.
-    before = per_bucket.select(
-        "_bucket",
-        F.max("_bucket_max").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_prior_max"))
-    sent = F.unix_micros("timestamp")
-    inside = Window.partitionBy("_bucket").orderBy(sent).rangeBetween(Window.unboundedPreceding, -1)
-    scanned = (bars.withColumn("_inside_max", F.max("time").over(inside))
-               .join(before, "_bucket", "left"))
-    watermark = F.greatest("_prior_max", "_inside_max") - F.make_dt_interval(secs=F.lit(delay_seconds))
-    with_w = scanned.withColumn("watermark", watermark)
+    spark = decoded.sparkSession
+    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bars = valid_bars(decoded).select("partition", "offset", "symbol", "time", "timestamp")
+    per_sent = (bars.groupBy("timestamp").agg(F.max("time").alias("_m"))
+                .withColumn("_us", F.unix_micros("timestamp")))
+    # Slice bounds: ``slices - 1`` quantiles of the send time, a list bounded by ``slices``.
+    probabilities = [i / slices for i in range(1, slices)]
+    bounds = sorted(set(per_sent.approxQuantile("_us", probabilities, 1.0 / (10 * slices)))) if slices > 1 else []
+    bound_array = F.array(*[F.lit(int(b)) for b in bounds]) if bounds else F.array().cast("array<bigint>")
+    sliced = per_sent.withColumn("_slice", F.size(F.filter(bound_array, lambda b: b <= F.col("_us"))))
+    inside = Window.partitionBy("_slice").orderBy("_us").rowsBetween(Window.unboundedPreceding, -1)
+    running = sliced.withColumn("_inside", F.max("_m").over(inside))
+    per_slice = sliced.groupBy("_slice").agg(F.max("_m").alias("_slice_max"))
+    # One row per slice.
+    prior = per_slice.select(
+        "_slice", F.max("_slice_max").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_prior"))
+    delay = F.make_dt_interval(secs=F.lit(delay_seconds))
+    marks = (running.join(F.broadcast(prior), "_slice", "left")
+             .select("timestamp", (F.greatest("_prior", "_inside") - delay).alias("watermark")))
     lag = F.floor((F.unix_micros("watermark") - F.unix_micros("time")) / F.lit(1_000_000)).cast("bigint")
-    return (with_w.where(F.col("watermark").isNotNull() & (F.col("time") < F.col("watermark")))
+    return (bars.join(marks, "timestamp", "inner")
+            .where(F.col("watermark").isNotNull() & (F.col("time") < F.col("watermark")))
             .select("partition", "offset", "symbol", "time", "watermark", lag.alias("lag_seconds")))
 
 

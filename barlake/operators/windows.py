@@ -6,7 +6,7 @@ so the shuffle carries one partial row per group and map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.bar_math import SURGE_FACTOR, surge_flag
@@ -34,17 +34,19 @@ def window_volume_stats(bars: DataFrame, duration: str = WINDOW_DURATION,
 def with_window_stats(bars: DataFrame, duration: str = WINDOW_DURATION) -> DataFrame:
     """Attach to every bar its own window's bounds, volume total and mean.
 
-    A window aggregate over (symbol, window_start) does it in one shuffle without a
-    join; every bar keeps exactly one row.
+    The statistics are a partial (map-side) aggregation per (symbol, window), so
+    replays of one bar never meet in a single task; the join back to the bars is an
+    equi-join that adaptive execution splits when one window holds many rows. Every
+    bar keeps exactly one row.
     """
     framed = (bars.withColumn("_w", F.window("time", duration))
               .withColumn("window_start", F.col("_w.start"))
-              .withColumn("window_end", F.col("_w.end")))
-    group = Window.partitionBy("symbol", "window_start")
-    return framed.select(
-        *bars.columns, "window_start", "window_end",
-        F.sum("volume").over(group).alias("total_volume"),
-        F.avg("volume").over(group).alias("avg_volume"))
+              .withColumn("window_end", F.col("_w.end"))
+              .drop("_w"))
+    stats = (framed.groupBy("symbol", "window_start")
+             .agg(F.sum("volume").alias("total_volume"), F.avg("volume").alias("avg_volume")))
+    return framed.join(stats, ["symbol", "window_start"], "inner").select(
+        *bars.columns, "window_start", "window_end", "total_volume", "avg_volume")
 
 
 def week_start(time_col) -> F.Column:
