@@ -176,3 +176,46 @@ def test_scripted_micro_batches(spark):
     # The correction of 01-15 arrived last, so it wins.
     assert table["20240115"]["close"] == 9.5 and table["20240115"]["trend"] == "Down"
     assert table["20240102"]["trend"] == "Up"
+
+
+def test_stateful_restart_keeps_totals(spark):
+    """Stop after three files, land two more, restart on the same checkpoint: the
+    monthly totals and closed windows equal one uninterrupted run."""
+    from barlake.sinks.outputs import append_folder
+    from barlake.sources.topic import file_stream
+
+    batches = [
+        [("01-02", 100, 11.0), ("01-03", 200, 11.0), ("01-04", 300, 11.0), ("01-05", 400, 11.0)],
+        [("01-08", 10, 11.0), ("01-09", 10, 11.0), ("01-10", 10, 11.0), ("01-11", 10, 11.0), ("01-12", 10, 11.0)],
+        [("01-15", 500, 11.0)],
+        [("02-01", 700, 11.0)],
+        [("01-06", 900, 11.0), ("01-15", 500, 9.5)],
+    ]
+    folder = tempfile.mkdtemp(prefix="restart-state-")
+    source = os.path.join(folder, "topic")
+    os.makedirs(source)
+    staged = os.path.join(folder, "later")
+    os.makedirs(staged)
+    _write_batches(staged, batches)
+    months = KeyedTable(f"{folder}/months", ("symbol", "month"), partition=lambda: F.col("month"))
+
+    def run():
+        stream = jobs.decoded_stream(file_stream(spark, source, "*.parquet", max_files_per_trigger=1))
+        for q in (jobs.start_upsert(jobs.volume_by_month_stream(stream), months, f"{folder}/ck-months",
+                                    mode="update", interval=None),
+                  append_folder(jobs.mutation_check_stream(stream), f"{folder}/windows", f"{folder}/ck-windows",
+                                interval=None)):
+            jobs._finish(q)
+
+    names = sorted(os.listdir(staged))
+    for name in names[:3]:
+        os.link(os.path.join(staged, name), os.path.join(source, name))
+    run()
+    assert {(r["month"], r["total_by_month"]) for r in months.read(spark).collect()} == {(1, 1550)}
+    for name in names[3:]:
+        os.link(os.path.join(staged, name), os.path.join(source, name))
+    run()
+    assert {(r["month"], r["total_by_month"]) for r in months.read(spark).collect()} == {(1, 2950), (2, 700)}
+    windows = sorted((r["window_start"].date().isoformat(), r["total_volume"])
+                     for r in spark.read.parquet(f"{folder}/windows").collect())
+    assert windows == [("2023-12-29", 100), ("2024-01-03", 900), ("2024-01-08", 50), ("2024-01-13", 1000)]
