@@ -30,7 +30,7 @@ from barlake.operators import messages as msg
 from barlake.operators import quality, windows
 from barlake.operators.resample import month_start
 from barlake.operators.sequence import BASELINE_BARS
-from barlake.schema import MESSAGES, PRICE_FIELDS, TRADES
+from barlake.schema import MESSAGES, TRADES
 from barlake.session import run_folder, use_utc
 from barlake.sinks.keyed import KeyedTable
 from barlake.sinks.outputs import TRIGGER_INTERVAL, append_folder, console, trigger
