@@ -107,3 +107,52 @@ def start_jdbc_append(stream: DataFrame, url: str, table: str, properties: dict,
     writer = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .foreachBatch(lambda batch, _: jdbc_append(batch, url, table, properties)))
     return trigger(writer, interval).start()
+
+
+def merge_statement(table: str, staging: str, columns: list[str], keys: list[str],
+                    order: list[str] | None = None) -> str:
+    """A standard SQL MERGE of ``staging`` into ``table`` on ``keys``. With ``order``,
+    a matched row is replaced only by a newer one (compared column by column)."""
+    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
+    newer = ""
+    if order:
+        terms, equal = [], []
+        for c in order:
+            terms.append(" AND ".join([*equal, f"s.{c} > t.{c}"]))
+            equal.append(f"s.{c} = t.{c}")
+        newer = " AND (" + " OR ".join(f"({t})" for t in terms) + ")"
+    updates = ", ".join(f"{c} = s.{c}" for c in columns if c not in keys)
+    return (f"MERGE INTO {table} t USING {staging} s ON ({on}) "
+            f"WHEN MATCHED{newer} THEN UPDATE SET {updates} "
+            f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) VALUES ({', '.join('s.' + c for c in columns)})")
+
+
+def jdbc_upsert(batch: DataFrame, url: str, table: str, keys: list[str], properties: dict,
+                order: list[str] | None = None, staging: str | None = None) -> None:
+    """Upsert a micro-batch into a database table keyed on ``keys``.
+
+    The batch is reduced to one row per key (the greatest ``order`` wins), written to
+    a staging table, and merged in one statement, so a replayed batch leaves the
+    table unchanged. Needs a database with MERGE (for example PostgreSQL 15+).
+    """
+    from pyspark.sql import functions as F
+
+    if order:
+        rest = [c for c in batch.columns if c not in keys]
+        batch = (batch.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_row"))
+                 .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]))
+    else:
+        batch = batch.dropDuplicates(keys)
+    staging = staging or f"{table}_staging"
+    batch.write.jdbc(url, staging, mode="overwrite", properties=properties)
+    jvm = batch.sparkSession.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for key, value in properties.items():
+        props.setProperty(key, value)
+    connection = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        statement = connection.createStatement()
+        statement.executeUpdate(merge_statement(table, staging, batch.columns, list(keys), order))
+        statement.close()
+    finally:
+        connection.close()
