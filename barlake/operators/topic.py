@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barlake.functions.codec import payload_fields, payload_text
 from barlake.operators.messages import valid_bars
 from barlake.schema import BAR_TOPIC, RESULT_QUERIES
+from barlake.session import shared_root
 
 WATERMARK_DELAY_SECONDS = 60
 
@@ -50,8 +51,12 @@ def late_bars(decoded: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
     spark = decoded.sparkSession
     slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     bars = valid_bars(decoded).select("partition", "offset", "symbol", "time", "timestamp")
+    # One row per send time, materialised once in the shared checkpoint folder: the
+    # quantiles, the slice windows and the slice maxima all read it, so the topic is
+    # decoded once for it instead of once per use.
+    shared_root(spark)
     per_sent = (bars.groupBy("timestamp").agg(F.max("time").alias("_m"))
-                .withColumn("_us", F.unix_micros("timestamp")))
+                .withColumn("_us", F.unix_micros("timestamp"))).checkpoint(eager=True)
     # Slice bounds: ``slices - 1`` quantiles of the send time, a list bounded by ``slices``.
     probabilities = [i / slices for i in range(1, slices)]
     bounds = sorted(set(per_sent.approxQuantile("_us", probabilities, 1.0 / (10 * slices)))) if slices > 1 else []
