@@ -151,9 +151,11 @@ def replay_dedup_stream(decoded: DataFrame, delay: str = WATERMARK_DELAY) -> Dat
 
 
 def bar_archive_stream(decoded: DataFrame) -> DataFrame:
-    """Every valid bar with its month, for a month-partitioned archive."""
+    """Every valid bar with its message's send time and its month, for a
+    month-partitioned archive that batch jobs read instead of re-parsing the topic."""
     bars = msg.valid_bars(decoded)
-    return bars.select("partition", "offset", *msg.BAR_COLUMNS, month_start(F.col("time")).alias("month_start"))
+    return bars.select("partition", "offset", "timestamp", *msg.BAR_COLUMNS,
+                       month_start(F.col("time")).alias("month_start"))
 
 
 def quarantine_stream(messages: DataFrame) -> DataFrame:

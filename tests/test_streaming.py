@@ -219,3 +219,21 @@ def test_stateful_restart_keeps_totals(spark):
     windows = sorted((r["window_start"].date().isoformat(), r["total_volume"])
                      for r in spark.read.parquet(f"{folder}/windows").collect())
     assert windows == [("2023-12-29", 100), ("2024-01-03", 900), ("2024-01-08", 50), ("2024-01-13", 1000)]
+
+
+def test_archive_feeds_batch_jobs(spark, data_dir):
+    """Current bars computed from the archive equal those computed from the topic, and a
+    month range prunes partitions at the scan."""
+    from barlake.operators.messages import current_bars as select_current
+    from barlake.plans.common import current_bars
+    from barlake.sources.archive import read_bar_archive
+    from barlake.streaming.jobs import _append_run, bar_archive_stream, decoded_stream
+
+    archive = _append_run(spark, "archive-test", bar_archive_stream(decoded_stream(jobs._messages(spark, data_dir))),
+                          ("month_start",))
+    path = archive.inputFiles()[0].rsplit("/month_start=", 1)[0]
+    _same(select_current(read_bar_archive(spark, path)), current_bars(spark, data_dir))
+    pruned = read_bar_archive(spark, path, "2025-01-01", "2025-03-01")
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month_start" in plan
+    assert pruned.select("month_start").distinct().count() == 3
