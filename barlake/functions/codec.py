@@ -44,6 +44,11 @@ def payload_fields(text: Column) -> Column:
     return F.from_json(text, "MAP<STRING,STRING>")
 
 
+def json_string(field: Column) -> Column:
+    """A parsed JSON field's text when it is a JSON string, else NULL."""
+    return F.when(F.schema_of_variant(field) == F.lit("STRING"), F.variant_get(field, "$", "string"))
+
+
 def parse_bar_time(text: Column) -> Column:
     """Parse ``time`` text with the accepted formats, as UTC; NULL when none matches."""
     return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in TIME_FORMATS])

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.codec import parse_bar_time, parse_payload, payload_fields, payload_text, strict_price
+from barlake.functions.codec import (json_string, parse_bar_time, parse_payload, payload_fields, payload_text,
+                                    strict_price)
 from barlake.schema import BAR_TOPIC, PRICE_FIELDS
 
 BAR_COLUMNS = ("symbol", "id", "time", "open", "high", "low", "close", "volume")
@@ -37,8 +38,8 @@ def decode(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"))
     prices = [strict_price(F.col(f"_d.{p}"), raw[p]).alias(p) for p in PRICE_FIELDS]
     return parsed.select(
         *keep,
-        F.coalesce(F.col("_d.symbol"), F.col("key").cast("string")).alias("symbol"),
-        F.col("_d.id").alias("id"),
+        F.coalesce(json_string(F.col("_d.symbol")), F.col("key").cast("string")).alias("symbol"),
+        json_string(F.col("_d.id")).alias("id"),
         parse_bar_time(F.col("_d.time")).alias("time"),
         *prices,
         F.col("_d.volume").alias("volume"),

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.codec import parse_bar_time, payload_text, strict_price
+from barlake.functions.codec import json_string, parse_bar_time, payload_text, strict_price
 from barlake.operators.messages import INT32_MAX, INT32_MIN, is_valid, parse_once
 from barlake.schema import PRICE_FIELDS
 
@@ -31,8 +31,8 @@ def classify(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"
     """
     base = messages.select(*keep, "key", parse_once(payload_text(F.col("value")), with_fields=True))
     decoded = {
-        "symbol": F.col("_d.symbol"),
-        "id": F.col("_d.id"),
+        "symbol": json_string(F.col("_d.symbol")),
+        "id": json_string(F.col("_d.id")),
         "time": parse_bar_time(F.col("_d.time")),
         "volume": F.col("_d.volume"),
         **{p: strict_price(F.col(f"_d.{p}"), F.col("_raw")[p]) for p in PRICE_FIELDS},

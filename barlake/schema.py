@@ -13,7 +13,9 @@ RESULT_QUERIES = ("avg_by_day", "trend_by_day", "volume_by_month", "mutation_che
 PRICE_FIELDS = ("open", "high", "low", "close")
 
 # JSON payload of a bar message. ``time`` is kept as text and parsed with explicit
-# formats afterwards, so that only the accepted spellings become timestamps.
+# formats afterwards, so that only the accepted spellings become timestamps. ``id``
+# and ``symbol`` are read as variants, so that only JSON strings are taken (a JSON
+# number there is of the wrong kind, where a string field would turn it into text).
 MESSAGE_JSON = T.StructType([
     T.StructField("time", T.StringType()),
     T.StructField("open", T.DoubleType()),
@@ -21,8 +23,8 @@ MESSAGE_JSON = T.StructType([
     T.StructField("low", T.DoubleType()),
     T.StructField("close", T.DoubleType()),
     T.StructField("volume", T.LongType()),
-    T.StructField("id", T.StringType()),
-    T.StructField("symbol", T.StringType()),
+    T.StructField("id", T.VariantType()),
+    T.StructField("symbol", T.VariantType()),
 ])
 
 # Raw topic records, as a Kafka source or a landed copy of the topic delivers them.

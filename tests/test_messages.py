@@ -176,3 +176,22 @@ def test_compat_mismatches(spark, case):
                 want.add((*k, p))
     got = {(r["partition"], r["offset"], r["field"]) for r in plans.compat_mismatches(spark, data_dir).collect()}
     assert got == want
+
+
+def test_wrong_kinds_decode_to_null(spark):
+    # Made-up payloads: numeric id and symbol, a quoted NaN price, a float volume.
+    from pyspark.sql import functions as F
+
+    from barlake.operators.messages import decode
+    from barlake.operators.quality import classify
+    values = ['{"time": "2024-01-02", "open": "NaN", "high": NaN, "volume": 1.5, "id": 20240102, "symbol": 7}',
+              '{"time": "2024-01-02T00:00:00Z", "close": 1e2, "volume": 12, "id": "20240102", "symbol": "AB"}']
+    messages = spark.createDataFrame([(b"KEY", v.encode(), 0, i) for i, v in enumerate(values)],
+                                     "key binary, value binary, partition int, offset bigint")
+    rows = {r["offset"]: r for r in decode(messages).collect()}
+    assert rows[0]["id"] is None and rows[0]["symbol"] == "KEY" and rows[0]["open"] is None
+    assert math.isnan(rows[0]["high"]) and rows[0]["volume"] is None
+    assert rows[1]["id"] == "20240102" and rows[1]["symbol"] == "AB" and rows[1]["close"] == 100.0
+    assert rows[1]["time"] == dt.datetime(2024, 1, 2)
+    reasons = {r["offset"]: r["reason"] for r in classify(messages.withColumn("topic", F.lit("md.bars.eod"))).collect()}
+    assert reasons == {0: "bad_field", 1: None}
