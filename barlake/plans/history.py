@@ -6,14 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.functions.bar_math import ohlc_mean, trend
 from barlake.operators import history as hist
 from barlake.operators import messages as msg
 from barlake.operators import quality
 from barlake.operators.publish import bar_messages
+from barlake.operators.windows import window_volume_stats
 from barlake.plans.common import table, valid_bars
 from barlake.schema import PRICE_FIELDS
+from barlake.session import run_folder, use_utc
+from barlake.sinks.tables import overwrite_table
 from barlake.sources.tables import read_history_files, table_path
-from barlake.session import use_utc
 
 # Lower bound of the registered history selections.
 RANGE_START = "2023-01-01"
@@ -97,9 +100,6 @@ def backfill_result_tables(spark: SparkSession, data_dir: str, folder: str | Non
     are written with overwrite, so a rerun leaves every table as it was. Returns the
     row count of each written table, read back from storage.
     """
-    from barlake.functions.bar_math import ohlc_mean, trend
-    from barlake.operators.windows import window_volume_stats
-    from barlake.session import run_folder
 
     use_utc(spark)
     folder = folder or run_folder(spark, "backfill")
@@ -116,7 +116,7 @@ def backfill_result_tables(spark: SparkSession, data_dir: str, folder: str | Non
     written = []
     for name, df in outputs.items():
         path = f"{folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        overwrite_table(df, path)
         written.append(spark.read.parquet(path).groupBy().count().select(F.lit(name).alias("table"),
                                                                           F.col("count").alias("rows")))
     out = written[0]
@@ -128,7 +128,6 @@ def backfill_result_tables(spark: SparkSession, data_dir: str, folder: str | Non
 def write_clean_history(spark: SparkSession, data_dir: str, clean_path: str, quarantine_path: str) -> None:
     """Split landed history: rows breaking no rule to ``clean_path``, offending rows with
     their rules to ``quarantine_path``. Both are rewritten whole on every run."""
-    from barlake.sinks.tables import overwrite_table
 
     ruled = hist.with_rules(table(spark, data_dir, "bar_history")).persist()
     overwrite_table(ruled.where(F.size("rules") == 0).drop("rules"), clean_path)
