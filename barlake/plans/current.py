@@ -10,7 +10,7 @@ from barlake.functions.bar_math import trend
 from barlake.operators import history as hist
 from barlake.operators import sequence
 from barlake.operators.resample import daily_to_monthly_bars, month_start
-from barlake.plans.common import current_bars, table
+from barlake.plans.common import current_bars, decoded_messages, table
 from barlake.sinks.tables import overwrite_table
 
 # Number of symbols listed per month by the monthly volume ranking.
@@ -96,7 +96,7 @@ def top_symbols_by_monthly_volume(spark: SparkSession, data_dir: str, top: int =
 
 def merge_history_with_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current bar per (symbol, id) from landed history, overridden by stream bars."""
-    return hist.merge_with_stream(table(spark, data_dir, "bar_history"), current_bars(spark, data_dir))
+    return hist.merge_messages_with_history(table(spark, data_dir, "bar_history"), decoded_messages(spark, data_dir))
 
 
 def history_stream_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
