@@ -63,9 +63,20 @@ class KeyedTable:
         return best.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch into the table (the ``foreachBatch`` function).
+
+        The batch is persisted while it is used, so the source is read and decoded (and
+        stateful operators run) once per batch, not once per action.
+        """
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                self._merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch.isEmpty():
-            return
         if not self._staged(spark, batch_id):
             incoming = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).withColumn(PART, self.partition())
             merged = self._resolve(incoming)
