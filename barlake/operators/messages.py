@@ -1,9 +1,10 @@
 """Topic messages -> typed bars, and the standard selections over them.
 
 ``decode`` is one ``from_json`` per message plus column expressions. The bar
-selections are hash aggregations with partial (map-side) aggregation: replays of a
-bar collapse before the shuffle, and the shuffle key (symbol, id) or (symbol, time)
-has one group per bar, so a hot symbol spreads over all of its days.
+selections are aggregations with partial (map-side) aggregation: replays of a bar
+collapse before the shuffle, and the shuffle key (symbol, id) or (symbol, time) has
+one group per bar, so a hot symbol spreads over all of its days. The winning row
+travels as a struct, so Spark runs them sort-based within each task.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ def decode(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"))
 
     value is read as UTF-8 JSON. Prices must be JSON numbers (a bare NaN gives NaN,
     a quoted number NULL); volume a JSON integer that fits 64 bits; time one of the
-    accepted spellings (:data:`~barlake.functions.codec.TIME_FORMATS`), as UTC.
-    symbol is the payload's symbol, else the key as UTF-8. A NULL, empty or
+    accepted spellings (:data:`~barlake.functions.codec.TIME_FORMATS`), as UTC; id
+    and symbol JSON strings. symbol is the payload's symbol, else the key as UTF-8.
+    A field of the wrong kind is NULL. A NULL, empty or
     non-JSON value gives NULL in every field except symbol. ``keep`` names message
     columns carried through (partition, offset, timestamp, ...).
     """
