@@ -17,6 +17,8 @@ append-only results use the exactly-once Parquet file sink.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +81,21 @@ def _finish(query: StreamingQuery) -> None:
         raise error
 
 
+@contextmanager
+def _run_partitions(spark: SparkSession):
+    """State partitions for a run over a landed table: the session's shuffle partitions,
+    capped at twice the available cores, so a small machine does not open hundreds of
+    nearly empty state stores. A query copies the session settings when it starts and
+    its checkpoint fixes the number, so the setting is restored right after start."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(max(1, min(int(before), 2 * spark.sparkContext.defaultParallelism))))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return landed_table_stream(spark, data_dir, "bar_messages", MESSAGES)
@@ -284,8 +301,10 @@ def stream_avg_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (symbol, id), the newest bar's OHLC mean, upserted as the topic streams by."""
     folder = run_folder(spark, "avg_by_day")
     table = bar_table(f"{folder}/table")
-    _finish(start_upsert(avg_by_day_stream(decoded_stream(_messages(spark, data_dir))), table,
-                         f"{folder}/checkpoint", interval=None))
+    with _run_partitions(spark):
+        query = start_upsert(avg_by_day_stream(decoded_stream(_messages(spark, data_dir))), table,
+                             f"{folder}/checkpoint", interval=None)
+    _finish(query)
     return table.read(spark).select("symbol", "id", "time", "avg_by_day")
 
 
@@ -293,8 +312,10 @@ def stream_trend_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (symbol, id), the newest bar's Up/Down label, upserted as the topic streams by."""
     folder = run_folder(spark, "trend_by_day")
     table = bar_table(f"{folder}/table")
-    _finish(start_upsert(trend_by_day_stream(decoded_stream(_messages(spark, data_dir))), table,
-                         f"{folder}/checkpoint", interval=None))
+    with _run_partitions(spark):
+        query = start_upsert(trend_by_day_stream(decoded_stream(_messages(spark, data_dir))), table,
+                             f"{folder}/checkpoint", interval=None)
+    _finish(query)
     return table.read(spark).select("symbol", "id", "time", "open", "close", "trend")
 
 
@@ -302,8 +323,10 @@ def stream_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (symbol, id), the newest decoded bar with the tag column, upserted."""
     folder = run_folder(spark, "raw_archive")
     table = bar_table(f"{folder}/stock_1")
-    _finish(start_upsert(raw_archive_stream(decoded_stream(_messages(spark, data_dir))), table,
-                         f"{folder}/checkpoint", interval=None))
+    with _run_partitions(spark):
+        query = start_upsert(raw_archive_stream(decoded_stream(_messages(spark, data_dir))), table,
+                             f"{folder}/checkpoint", interval=None)
+    _finish(query)
     return table.read(spark).select(*msg.BAR_COLUMNS, "test")
 
 
@@ -311,8 +334,10 @@ def stream_volume_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running volume per symbol and month number, updated in place each micro-batch."""
     folder = run_folder(spark, "volume_by_month")
     table = KeyedTable(f"{folder}/table", ("symbol", "month"), partition=lambda: F.col("month"))
-    _finish(start_upsert(volume_by_month_stream(decoded_stream(_messages(spark, data_dir))), table,
-                         f"{folder}/checkpoint", mode="update", interval=None))
+    with _run_partitions(spark):
+        query = start_upsert(volume_by_month_stream(decoded_stream(_messages(spark, data_dir))), table,
+                             f"{folder}/checkpoint", mode="update", interval=None)
+    _finish(query)
     return table.read(spark).select("symbol", F.col("month").cast("int").alias("month"), "total_by_month")
 
 
@@ -321,14 +346,18 @@ def stream_volume_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame
     folder = run_folder(spark, "volume_by_year_month")
     table = KeyedTable(f"{folder}/table", ("symbol", "month_start"),
                        partition=lambda: F.date_format("month_start", "yyyyMM"))
-    _finish(start_upsert(volume_by_year_month_stream(decoded_stream(_messages(spark, data_dir))), table,
-                         f"{folder}/checkpoint", mode="update", interval=None))
+    with _run_partitions(spark):
+        query = start_upsert(volume_by_year_month_stream(decoded_stream(_messages(spark, data_dir))), table,
+                             f"{folder}/checkpoint", mode="update", interval=None)
+    _finish(query)
     return table.read(spark).select("symbol", "month_start", "total_volume")
 
 
 def _append_run(spark: SparkSession, job: str, stream: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
     folder = run_folder(spark, job)
-    _finish(append_folder(stream, f"{folder}/table", f"{folder}/checkpoint", partition_by, interval=None))
+    with _run_partitions(spark):
+        query = append_folder(stream, f"{folder}/table", f"{folder}/checkpoint", partition_by, interval=None)
+    _finish(query)
     return spark.read.parquet(f"{folder}/table")
 
 
@@ -376,8 +405,10 @@ def stream_volume_surge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving bars flagged against the symbol's previous five bars, upserted per (symbol, id)."""
     folder = run_folder(spark, "volume_surge")
     table = bar_table(f"{folder}/table")
-    _finish(start_upsert(volume_surge_stream(decoded_stream(_messages(spark, data_dir))), table,
-                         f"{folder}/checkpoint", interval=None))
+    with _run_partitions(spark):
+        query = start_upsert(volume_surge_stream(decoded_stream(_messages(spark, data_dir))), table,
+                             f"{folder}/checkpoint", interval=None)
+    _finish(query)
     return table.read(spark).select("symbol", "id", "time", "volume", "baseline", "surge")
 
 
@@ -385,8 +416,10 @@ def console_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataF
     """Print each micro-batch of decoded bars untruncated; returns the decoded bars."""
     folder = run_folder(spark, "console_preview")
     decoded = decoded_stream(_messages(spark, data_dir))
-    _finish(console(decoded.select("partition", "offset", *msg.BAR_COLUMNS), f"{folder}/checkpoint",
-                    rows=rows, interval=None))
+    with _run_partitions(spark):
+        query = console(decoded.select("partition", "offset", *msg.BAR_COLUMNS), f"{folder}/checkpoint",
+                        rows=rows, interval=None)
+    _finish(query)
     return decode_messages(spark, data_dir)
 
 
@@ -394,7 +427,8 @@ def run_all_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the four result queries on one decoded stream, run them over the landed
     topic, stop on the first failure, and report the rows in each result table."""
     folder = run_folder(spark, "result_tables")
-    started = start_result_queries(decoded_stream(_messages(spark, data_dir)), folder, interval=None)
+    with _run_partitions(spark):
+        started = start_result_queries(decoded_stream(_messages(spark, data_dir)), folder, interval=None)
     for query in started.values():
         _finish(query)
     counts = [spark.read.parquet(f"{folder}/{name}").groupBy().count().select(F.lit(name).alias("table"), "count")
