@@ -7,7 +7,6 @@ most one current bar per trading day, so a partition holds a bounded series (abo
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,14 +34,9 @@ def with_volume_baseline(bars: DataFrame, order: tuple[str, ...] = ("time", "id"
 def _ewma_frame(alpha: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["time", "id"], kind="stable")
+        # adjust=False is the recurrence; ignore_na=True keeps the level through NULL volumes.
         volume = pdf["volume"].astype("float64")
-        out = np.full(len(pdf), np.nan)
-        level = np.nan
-        for i, v in enumerate(volume.to_numpy()):
-            if not np.isnan(v):
-                level = v if np.isnan(level) else alpha * v + (1.0 - alpha) * level
-            out[i] = level
-        pdf["ewma"] = out
+        pdf["ewma"] = volume.ewm(alpha=alpha, adjust=False, ignore_na=True).mean().to_numpy()
         return pdf[["symbol", "id", "time", "volume", "ewma"]]
     return run
 
