@@ -17,6 +17,7 @@ append-only results use the exactly-once Parquet file sink.
 
 from __future__ import annotations
 
+import time
 from contextlib import contextmanager
 
 import numpy as np
@@ -29,6 +30,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from barlake.functions.bar_math import SURGE_FACTOR, ohlc_mean, surge_flag, trend
 from barlake.operators import messages as msg
+from barlake.operators import history as hist
 from barlake.operators import quality, windows
 from barlake.operators.resample import month_start
 from barlake.operators.sequence import BASELINE_BARS
@@ -262,6 +264,26 @@ def volume_surge_stream(decoded: DataFrame, lookback: int = BASELINE_BARS, facto
         _surge_updater(lookback, factor, keep), SURGE_OUTPUT, SURGE_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
+def merged_bar_table(path: str) -> KeyedTable:
+    """The merged bar table: one bar per (symbol, id) from landed history and the topic,
+    the winner chosen by the candidates' ordering struct (topic bars over history)."""
+    return KeyedTable(path, ("symbol", "id"), ("_ord",), partition=lambda: F.substring(F.col("id"), 1, 6))
+
+
+def seed_merged_bars(table: KeyedTable, history: DataFrame) -> None:
+    """Load landed history into the merged bar table (idempotent: reloading changes nothing).
+
+    Each load gets its own negative stamp, so it never reuses the staged rows of a
+    micro-batch or of an earlier load.
+    """
+    table.upsert(hist.history_merge_rows(history), -time.time_ns())
+
+
+def merged_bars_stream(decoded: DataFrame) -> DataFrame:
+    """Topic bars as upserts into the merged bar table."""
+    return hist.message_merge_rows(decoded)
+
+
 # ---------------------------------------------------------------- production entry point
 
 def start_result_queries(decoded: DataFrame, folder: str, interval: str | None = TRIGGER_INTERVAL

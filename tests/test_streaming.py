@@ -237,3 +237,18 @@ def test_archive_feeds_batch_jobs(spark, data_dir):
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month_start" in plan
     assert pruned.select("month_start").distinct().count() == 3
+
+
+def test_stream_upserts_into_history(spark, data_dir):
+    """History seeded into the merged table, then the topic streamed into it: the table
+    equals the batch merge, and seeding again changes nothing."""
+    folder = tempfile.mkdtemp(prefix="merged-")
+    table = jobs.merged_bar_table(f"{folder}/bars")
+    history_rows = spark.read.parquet(os.path.join(data_dir, "bar_history.parquet"))
+    jobs.seed_merged_bars(table, history_rows)
+    q = jobs.start_upsert(jobs.merged_bars_stream(jobs.decoded_stream(jobs._messages(spark, data_dir))), table,
+                          f"{folder}/checkpoint", interval=None)
+    jobs._finish(q)
+    jobs.seed_merged_bars(table, history_rows)
+    got = table.read(spark).select("symbol", "id", "time", "open", "high", "low", "close", "volume", "origin")
+    _same(got, current.merge_history_with_stream(spark, data_dir))
