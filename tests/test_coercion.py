@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from barlake.operators.typing import typed_bars
+from barlake.operators.coercion import typed_bars
 
 
 def test_by_position_lenient(spark):
