@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlake.schema import HISTORY, TABLE_SCHEMAS
@@ -28,11 +29,20 @@ def read_history_files(spark: SparkSession, path: str, fmt: str = "parquet",
                        schema: T.StructType = HISTORY, options: dict | None = None) -> DataFrame:
     """Read landed vendor history files (Parquet, CSV or JSON) with the declared bar schema.
 
-    Columns bind by name; nothing is inferred. CSV files must carry a header row.
+    Columns bind by name; nothing is inferred. Parquet and JSON readers bind a declared
+    schema by name themselves. CSV files must carry a header row: they are read as
+    text columns named by the header, and each declared column is converted by name
+    (a value that does not convert becomes NULL; a missing column is NULL).
     """
-    reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("mode", "PERMISSIVE")
+        reader = spark.read.option("header", "true").option("inferSchema", "false")
+        for key, value in (options or {}).items():
+            reader = reader.option(key, value)
+        text = reader.csv(path)
+        present = set(text.columns)
+        return text.select(*[(F.col(f.name).try_cast(f.dataType) if f.name in present
+                              else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])
+    reader = spark.read.schema(schema).format(fmt)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load(path)

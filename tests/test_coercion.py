@@ -29,3 +29,16 @@ def test_by_name_strict_raises(spark):
     compat = typed_bars(df, compat=True).schema
     assert compat["open"].dataType.typeName() == "float" and compat["volume"].dataType.typeName() == "integer"
 
+
+
+def test_history_csv_reads_with_declared_schema(spark, tmp_path):
+    from barlake.sources.tables import read_history_files
+    # Made-up vendor CSV: columns in another order, one malformed price.
+    path = tmp_path / "ABC_2024-01.csv"
+    path.write_text("source_file,volume,close,low,high,open,time,symbol\n"
+                    "f.csv,1000,23.4,22.95,23.6,23.15,2024-01-02 00:00:00,ABC\n"
+                    "f.csv,900,oops,22.9,23.5,23.1,2024-01-03 00:00:00,ABC\n")
+    rows = read_history_files(spark, str(path), fmt="csv").orderBy("time").collect()
+    assert rows[0]["open"] == 23.15 and rows[0]["volume"] == 1000 and rows[0]["symbol"] == "ABC"
+    assert rows[1]["close"] is None and rows[1]["open"] == 23.1
+    assert rows[0]["time"] == dt.datetime(2024, 1, 2)
