@@ -32,7 +32,8 @@ def read_history_files(spark: SparkSession, path: str, fmt: str = "parquet",
     Columns bind by name; nothing is inferred. Parquet and JSON readers bind a declared
     schema by name themselves. CSV files must carry a header row: they are read as
     text columns named by the header, and each declared column is converted by name
-    (a value that does not convert becomes NULL; a missing column is NULL).
+    (a value that does not convert becomes NULL; a missing column is NULL). A row
+    without a ``source_file`` gets the path of the file it was read from.
     """
     if fmt == "csv":
         reader = spark.read.option("header", "true").option("inferSchema", "false")
@@ -40,9 +41,15 @@ def read_history_files(spark: SparkSession, path: str, fmt: str = "parquet",
             reader = reader.option(key, value)
         text = reader.csv(path)
         present = set(text.columns)
-        return text.select(*[(F.col(f.name).try_cast(f.dataType) if f.name in present
-                              else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])
-    reader = spark.read.schema(schema).format(fmt)
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    return reader.load(path)
+        rows = text.select(*[(F.col(f.name).try_cast(f.dataType) if f.name in present
+                              else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields],
+                           F.col("_metadata.file_path").alias("_file"))
+    else:
+        reader = spark.read.schema(schema).format(fmt)
+        for key, value in (options or {}).items():
+            reader = reader.option(key, value)
+        rows = reader.load(path).withColumn("_file", F.col("_metadata.file_path"))
+    if "source_file" in schema.fieldNames():
+        # Files without a source_file column are attributed to the file they came from.
+        rows = rows.withColumn("source_file", F.coalesce(F.col("source_file"), F.col("_file")))
+    return rows.drop("_file")

@@ -42,3 +42,12 @@ def test_history_csv_reads_with_declared_schema(spark, tmp_path):
     assert rows[0]["open"] == 23.15 and rows[0]["volume"] == 1000 and rows[0]["symbol"] == "ABC"
     assert rows[1]["close"] is None and rows[1]["open"] == 23.1
     assert rows[0]["time"] == dt.datetime(2024, 1, 2)
+
+
+def test_missing_source_file_comes_from_the_file_path(spark, tmp_path):
+    from barlake.sources.tables import read_history_files
+    # Made-up vendor CSV without a source_file column.
+    path = tmp_path / "XYZ_2024-02.csv"
+    path.write_text("symbol,time,open,high,low,close,volume\nXYZ,2024-02-01,1.0,1.2,0.9,1.1,10\n")
+    row = read_history_files(spark, str(path), fmt="csv").collect()[0]
+    assert row["source_file"].endswith("XYZ_2024-02.csv") and row["volume"] == 10
