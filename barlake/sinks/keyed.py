@@ -2,8 +2,8 @@
 
 Each micro-batch (from ``foreachBatch``) is reduced to one row per key, merged with
 the rows already stored in the table partitions it touches, and those partitions
-are rewritten with dynamic partition overwrite; untouched partitions are not read
-or written. Partitions are derived from the key (for bar tables the bar's month),
+are rewritten with dynamic partition overwrite; untouched partitions are pruned at
+the scan and not written. Partitions are derived from the key (for bar tables the bar's month),
 so a key always lives in one partition and a batch of new bars rewrites only the
 latest months.
 
@@ -81,9 +81,11 @@ class KeyedTable:
             incoming = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).withColumn(PART, self.partition())
             merged = self._resolve(incoming)
             if _exists(spark, self.path):
-                touched = incoming.select(PART).distinct()
-                stored = (spark.read.schema(merged.schema).parquet(self.path)
-                          .join(F.broadcast(touched), PART, "left_semi"))
+                # The partitions a batch touches: a short list, bounded by the table's
+                # partition count (months for bar tables). As literal values they prune
+                # partitions at the scan, so only those partitions are read.
+                touched = [row[0] for row in incoming.select(PART).distinct().collect()]
+                stored = spark.read.schema(merged.schema).parquet(self.path).where(F.col(PART).isin(touched))
                 merged = self._resolve(stored.unionByName(merged))
             (merged.withColumn("_staged_batch", F.lit(batch_id).cast("bigint"))
              .write.mode("overwrite").parquet(self.staging))
