@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.codec import json_string, parse_bar_time, payload_text, strict_price
+from barlake.functions.codec import json_string, parse_bar_time, payload_fields, payload_text, strict_price
 from barlake.operators.messages import INT32_MAX, INT32_MIN, is_valid, parse_once
 from barlake.schema import PRICE_FIELDS
 
@@ -29,21 +29,27 @@ def classify(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"
     status, the decoded bar and the raw text come along, so one pass feeds both the
     good-bar output and the quarantine table.
     """
-    base = messages.select(*keep, "key", parse_once(payload_text(F.col("value")), with_fields=True))
+    base = messages.select(*keep, "key", parse_once(payload_text(F.col("value"))))
+    raw = payload_fields(F.col("_text"))
     decoded = {
         "symbol": json_string(F.col("_d.symbol")),
         "id": json_string(F.col("_d.id")),
         "time": parse_bar_time(F.col("_d.time")),
         "volume": F.col("_d.volume"),
-        **{p: strict_price(F.col(f"_d.{p}"), F.col("_raw")[p]) for p in PRICE_FIELDS},
+        **{p: strict_price(F.col(f"_d.{p}"), raw[p]) for p in PRICE_FIELDS},
     }
+    # A message whose every field decodes is a good bar. Only the others need the
+    # payload's raw fields, so that second parse sits in the branch for them.
+    complete = F.lit(True)
     bad = F.lit(False)
     for name in PAYLOAD_FIELDS:
-        bad = bad | (F.col("_raw")[name].isNotNull() & decoded[name].isNull())
+        complete = complete & decoded[name].isNotNull()
+        bad = bad | (raw[name].isNotNull() & decoded[name].isNull())
     symbol = F.coalesce(decoded["symbol"], F.col("key").cast("string"))
-    reason = (F.when(F.col("_raw").isNull(), F.lit(REASON_NOT_JSON))
-              .when(bad, F.lit(REASON_BAD_FIELD))
-              .when(~is_valid(symbol, decoded["id"], decoded["time"]), F.lit(REASON_MISSING_FIELD)))
+    diagnosis = (F.when(raw.isNull(), F.lit(REASON_NOT_JSON))
+                 .when(bad, F.lit(REASON_BAD_FIELD))
+                 .when(~is_valid(symbol, decoded["id"], decoded["time"]), F.lit(REASON_MISSING_FIELD)))
+    reason = F.when(complete, F.lit(None).cast("string")).otherwise(diagnosis)
     out = base.select(
         *keep,
         symbol.alias("symbol"), decoded["id"].alias("id"), decoded["time"].alias("time"),
