@@ -33,6 +33,7 @@ from barlake.operators import messages as msg
 from barlake.operators import history as hist
 from barlake.operators import quality, windows
 from barlake.operators.resample import month_start
+from barlake.operators.publish import bar_messages
 from barlake.operators.sequence import BASELINE_BARS
 from barlake.plans.messages import decode_messages
 from barlake.schema import MESSAGES, TRADES
@@ -200,6 +201,22 @@ def trade_bars_stream(trades: DataFrame, interval: str = "1 minute", delay: str
                        "open", "high", "low", "close", "volume", "trade_count")
 
 
+def published_bars_stream(trades: DataFrame, interval: str = "1 day", delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Trade bars of ``interval`` (daily by default, UTC days), each encoded as a keyed
+    JSON bar message once the watermark closes it: the producer side of the topic."""
+    bars = trade_bars_stream(trades, interval, delay).withColumnRenamed("bar_start", "time")
+    return bar_messages(bars.select("symbol", "time", "open", "high", "low", "close", "volume"))
+
+
+def start_kafka_publish(messages: DataFrame, bootstrap_servers: str, checkpoint: str,
+                        interval: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
+    """Write a stream of ``topic``/``key``/``value`` messages to Kafka; a failed send
+    fails the query. Needs the spark-sql-kafka connector on the classpath."""
+    writer = (messages.writeStream.format("kafka").outputMode("append")
+              .option("kafka.bootstrap.servers", bootstrap_servers).option("checkpointLocation", checkpoint))
+    return trigger(writer, interval).start()
+
+
 SURGE_OUTPUT = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("id", T.StringType()),
     T.StructField("time", T.TimestampType()), T.StructField("volume", T.LongType()),

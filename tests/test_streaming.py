@@ -252,3 +252,19 @@ def test_stream_upserts_into_history(spark, data_dir):
     jobs.seed_merged_bars(table, history_rows)
     got = table.read(spark).select("symbol", "id", "time", "open", "high", "low", "close", "volume", "origin")
     _same(got, current.merge_history_with_stream(spark, data_dir))
+
+
+def test_published_bar_stream_decodes_to_closed_daily_bars(spark, data_dir):
+    from barlake.operators.messages import decode
+    from barlake.schema import TRADES
+    from barlake.sources.topic import landed_table_stream
+    from barlake.streaming.jobs import _append_run, published_bars_stream
+
+    trades_stream = landed_table_stream(spark, data_dir, "trades", TRADES)
+    messages = _append_run(spark, "publish-test", published_bars_stream(trades_stream))
+    back = decode(messages, keep=()).select("symbol", "id", "time", "open", "high", "low", "close", "volume")
+    cutoff = spark.read.parquet(os.path.join(data_dir, "trades.parquet")).agg(F.max("ts")).collect()[0][0]
+    daily = (trades.resample_trades_daily(spark, data_dir)
+             .where(F.col("time") + F.expr("INTERVAL 1 DAY") <= F.lit(cutoff - dt.timedelta(minutes=1)))
+             .drop("trade_count"))
+    _same(back, daily)
