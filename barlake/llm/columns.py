@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Words end at the ASCII white-space characters, as in the quality and near-duplicate rules.
 WORD = r"[^\x20\x09-\x0D]+"
+GAP = r"[\x20\x09-\x0D]+"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -17,4 +18,5 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    """The words of a text; NULL gives none."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP, -1), "")
