@@ -8,9 +8,10 @@ and only positions whose string also occurs in another document are ranked again
    hash in some window of ``length`` bytes, about one byte in 18. Equal windows choose equal positions.
 2. Where a short string occurs in several documents, compare the longest string around the position
    that any window through it can reach. If an earlier document has the same, all those windows repeat.
-3. Where only a part of it can repeat, rank every window through the position by its whole ``length``.
+3. Where only a part of it can repeat, the short string must at least repeat with half of the rest on its
+   left or its right. There, rank every window through the position by its whole ``length``.
 
-Ranks are 64-bit fingerprints of the strings. A task first settles the positions of its own documents,
+Ranks are fingerprints of the strings: 96 bits in the first steps, 64 in the last. A task first settles the positions of its own documents,
 so of copies and shared passages one occurrence a task is shuffled, however many documents hold them.
 
 Null texts count as empty. Documents without an id come last. Rows with one id never remove each
@@ -39,7 +40,11 @@ FINDINGS = "doc long, version int, start long, end long, open boolean"
 
 
 class Positions(NamedTuple):
-    """Parallel arrays: short rank, rank of the surroundings, document, its version, byte offset."""
+    """Parallel arrays: short rank, rank of the surroundings, document, its version, byte offset.
+
+    The rank of the surroundings holds 16 bits for the left and for the right extension of the short
+    string, 0 where the text ends before, and 32 bits for everything that a window can reach.
+    """
 
     name: np.ndarray
     around: np.ndarray
@@ -56,7 +61,7 @@ class Positions(NamedTuple):
 
     @classmethod
     def empty(cls) -> Positions:
-        return cls(*(np.empty(0, t) for t in (np.uint64, np.uint64, np.int64, np.int32, np.int64)))
+        return cls(*(np.empty(0, t) for t in (np.uint32, np.uint64, np.int64, np.int32, np.int64)))
 
 
 def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -110,8 +115,12 @@ def _chosen(docs: np.ndarray, versions: np.ndarray, texts: list[bytes], group: l
     at, part, place = at[own], part[own], place[own]
     whole = np.fromiter(map(len, texts), np.int64, len(texts))[number[part]]
     before, after = np.minimum(place, length - short), np.minimum(whole - place, length)
-    around = prints.of(at - before, at + after) ^ (before * 1024 + after).astype(np.uint64) * np.uint64(BASE)
-    return Positions(name[at], around, docs[number[part]], versions[number[part]], place)
+    around = (prints.of(at - before, at + after) ^ (before * 4096 + after).astype(np.uint64) * np.uint64(BASE)) >> np.uint64(32)
+    half = (length - short + 1) // 2
+    for fits, start, end, shift in ((before >= half, at - half, at + short, 48), (after >= short + half, at, at + short + half, 32)):
+        rank = prints.of(np.where(fits, start, at), np.where(fits, end, at)) >> np.uint64(48) | np.uint64(1)
+        around |= np.where(fits, rank, np.uint64(0)) << np.uint64(shift)
+    return Positions((name[at] >> np.uint64(32)).astype(np.uint32), around, docs[number[part]], versions[number[part]], place)
 
 
 def settle(found: Positions) -> tuple[np.ndarray, np.ndarray]:
@@ -126,21 +135,30 @@ def settle(found: Positions) -> tuple[np.ndarray, np.ndarray]:
     return repeated, ~repeated
 
 
-def undecided(found: Positions) -> np.ndarray:
-    """Mask of positions whose short string has other surroundings in another document."""
-    order = np.argsort(found.name, kind="stable")
-    name, around, doc = found.name[order], found.around[order], found.doc[order]
-    starts = np.flatnonzero(np.r_[True, name[1:] != name[:-1]]) if len(name) else np.empty(0, np.int64)
-    differs = lambda x: np.minimum.reduceat(x, starts) != np.maximum.reduceat(x, starts)
-    mask = np.zeros(len(name), bool)
-    if len(name):
-        mask[order] = np.repeat(differs(around) & differs(doc), np.diff(np.r_[starts, len(name)]))
+def in_several(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Mask of the entries whose key occurs in another document."""
+    order = np.argsort(keys, kind="stable")
+    mask = np.zeros(len(keys), bool)
+    if len(keys):
+        starts = np.flatnonzero(np.r_[True, np.diff(keys[order]) != 0])
+        least, most = (f.reduceat(doc[order], starts) for f in (np.minimum, np.maximum))
+        mask[order] = np.repeat(least != most, np.diff(np.r_[starts, len(keys)]))
     return mask
 
 
+def undecided(found: Positions) -> Positions:
+    """The positions whose short string repeats in another document with its left or right extension."""
+    found = found.take(in_several(found.name, found.doc))
+    name, mask = found.name.astype(np.uint64) << np.uint64(16), np.zeros(len(found.name), bool)
+    for shift in (48, 32):
+        side = found.around >> np.uint64(shift) & np.uint64(0xFFFF)
+        mask |= (side > 0) & in_several(name | side, found.doc)
+    return found.take(mask)
+
+
 def _deal(found: Positions, parts: int) -> pa.RecordBatch:
     """Positions as one row for each part, which their short rank decides."""
-    part = (found.name % np.uint64(parts)).astype(np.int32)
+    part = (found.name % np.uint32(parts)).astype(np.int32)
     order = np.argsort(part, kind="stable")
     used, starts = np.unique(part[order], return_index=True)
     ends = np.r_[starts[1:], len(part)].astype(np.int64)
@@ -167,8 +185,7 @@ def _compare(positions: DataFrame, parts: int, before: int, after: int, last: bo
         done = shared.take(repeated)
         yield _findings(done, done.at - before, done.at + after, np.zeros(len(done.at), bool))
         if not last:
-            shared = shared.take(rest)
-            shared = shared.take(undecided(shared))
+            shared = undecided(shared.take(rest))
             yield _findings(shared, shared.at, shared.at, np.ones(len(shared.at), bool))
 
     return positions.repartitionById(parts, "part").mapInArrow(compared, FINDINGS)
@@ -177,8 +194,8 @@ def _compare(positions: DataFrame, parts: int, before: int, after: int, last: bo
 def _local(found: Positions) -> Positions:
     """Positions with those settled inside the task marked and spread evenly."""
     repeated, _ = settle(found)
-    spread = found.doc.astype(np.uint64) * np.uint64(BASE) >> np.uint64(20)
-    return found._replace(name=np.where(repeated, spread, found.name), around=np.where(repeated, np.uint64(0), found.around | np.uint64(1)))
+    spread = found.doc.astype(np.uint64) * np.uint64(BASE) >> np.uint64(32)
+    return found._replace(name=np.where(repeated, spread, found.name).astype(np.uint32), around=np.where(repeated, np.uint64(0), found.around | np.uint64(1)))
 
 
 def _bytes(column: pa.Array) -> list[bytes]:
@@ -207,7 +224,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     here = starts[(starts >= low) & (starts < low + PART_BYTES)] - low
                     if here.size:
                         name = Fingerprints(np.frombuffer(text[low : low + PART_BYTES + length], np.uint8)).of(here, here + length)
-                        found.append(Positions(name, np.ones_like(name), np.full(len(name), doc), np.full(len(name), version, np.int32), here + low))
+                        found.append(Positions((name >> np.uint64(32)).astype(np.uint32), name, np.full(len(name), doc), np.full(len(name), version, np.int32), here + low))
             yield _deal(_local(Positions.join(found)), parts)
 
     first = materialise(_compare(docs.select("doc", "version", "text").mapInArrow(chosen, POSITIONS), parts, length - short, length, last=False))
