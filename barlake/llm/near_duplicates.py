@@ -30,7 +30,7 @@ from barlake.llm.tables import corpus_table, materialise
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 TREES, LEVELS, BRANCHES = 5, 6, 2
-SMALL_BRANCH = 256
+SMALL_BRANCH = 1024
 SKETCH_SLACK = 0.25
 BLOCK_SHINGLES = 1_000_000
 CHUNK_BYTES = 1 << 21
@@ -133,8 +133,8 @@ def candidate_links(nodes: DataFrame, least_similarity: float) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = []
-            for start in range(0, batch.num_rows, 200):
-                members = batch.column(0).slice(start, 200)
+            for start in range(0, batch.num_rows, 50):
+                members = batch.column(0).slice(start, 50)
                 flat = members.flatten()
                 names = flat.field("node").to_numpy()
                 table = flat.field("sketch").flatten().to_numpy().reshape(-1, len(FACTORS))
