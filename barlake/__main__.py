@@ -63,7 +63,7 @@ def main(argv=None) -> None:
         from barlake.streaming import jobs
         decoded = jobs.decoded_stream(kafka_stream(spark, args.bootstrap, args.topic))
         started = jobs.start_result_queries(decoded, args.out, interval=args.trigger)
-        jobs.await_first_failure(spark, started)
+        jobs.await_first_failure(started)
 
 
 if __name__ == "__main__":

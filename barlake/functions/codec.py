@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barlake.schema import MESSAGE_JSON, PRICE_FIELDS
 
 # The accepted spellings of a bar's ``time`` field: date and time, date only, and
-# ISO 8601 with a zone offset (converted to UTC). Anything else becomes NULL.
-TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "yyyy-MM-dd'T'HH:mm:ssXXX")
+# ISO 8601 with a zone offset (converted to UTC; seconds and their fraction may be absent,
+# and the offset may be Z or lack its colon or minutes). Anything else becomes NULL.
+TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd")
+ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d{1,9})?)?(?:Z|[+-]\d\d(?::?\d\d)?)$"
 
 # Output format of ``time`` in published messages.
 PUBLISH_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -33,7 +36,7 @@ def parse_payload(text: Column) -> Column:
     Absent fields, JSON nulls and values of the wrong kind become NULL; unknown
     fields are ignored. A NULL, empty or malformed payload gives NULL fields.
     """
-    return F.from_json(text, MESSAGE_JSON)
+    return _only(F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(MESSAGE_JSON)))
 
 
 def payload_fields(text: Column) -> Column:
@@ -41,7 +44,16 @@ def payload_fields(text: Column) -> Column:
 
     A JSON null gives a NULL map value; a bare NaN or Infinity comes back quoted.
     """
-    return F.from_json(text, "MAP<STRING,STRING>")
+    return _only(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "ARRAY<MAP<STRING,STRING>>"))
+
+
+def _only(parsed: Column) -> Column:
+    """The one element of a parsed list, else NULL.
+
+    A payload is parsed as the only element of a JSON list, since the JSON reader ignores
+    text after an object but not inside a list. The parse runs once, in the inner list.
+    """
+    return F.get(F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0)))), F.lit(0))
 
 
 def json_string(field: Column) -> Column:
@@ -51,7 +63,11 @@ def json_string(field: Column) -> Column:
 
 def parse_bar_time(text: Column) -> Column:
     """Parse ``time`` text with the accepted formats, as UTC; NULL when none matches."""
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in TIME_FORMATS])
+    hours_only = F.regexp_replace(text, r"(T.*[+-]\d\d)$", "$1:00")
+    colon = F.regexp_replace(hours_only, r"(T.*[+-]\d\d)(\d\d)$", "$1:$2")
+    iso = F.regexp_replace(colon, r"(T\d\d:\d\d)([Z+-])", "$1:00$2")
+    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in TIME_FORMATS],
+                      F.when(text.rlike(ISO_TIME), iso.try_cast("timestamp")))
 
 
 def strict_price(parsed: Column, raw: Column) -> Column:

@@ -78,16 +78,17 @@ def trades_to_interval_bars(trades: DataFrame, interval: str = "1 minute") -> Da
 
 def trades_to_daily_vwap(trades: DataFrame) -> DataFrame:
     """Volume-weighted average price per (symbol, UTC date) over unique priced trades
-    with a qty: sum(price * qty) / sum(qty), with the traded volume and trade count."""
+    with a qty: sum(price * qty) / sum(qty), with the traded volume and trade count.
+    A day whose quantities add up to 0 has no average (NULL)."""
     priced = priced_trades(trades).where(F.col("qty").isNotNull())
     day = F.to_date("ts")
     daily = priced.groupBy("symbol", day.alias("day")).agg(
         F.sum(F.col("price") * F.col("qty")).alias("_notional"),
-        F.sum("qty").alias("volume"),
+        F.try_sum("qty").alias("volume"),
         F.count(F.lit(1)).alias("trade_count"))
     time = F.to_timestamp(F.col("day"))
     return daily.select("symbol", date_key(time).alias("id"),
-                        (F.col("_notional") / F.col("volume")).alias("vwap"), "volume", "trade_count")
+                        F.try_divide("_notional", "volume").alias("vwap"), "volume", "trade_count")
 
 
 def month_start(time: Column) -> Column:
@@ -109,6 +110,6 @@ def daily_to_monthly_bars(bars: DataFrame) -> DataFrame:
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max_by(F.col("close"), order).alias("close"),
-        F.sum("volume").alias("volume"),
+        F.try_sum("volume").alias("volume"),
         F.count(F.lit(1)).alias("bars"),
     )

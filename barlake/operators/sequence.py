@@ -35,8 +35,7 @@ def _ewma_frame(alpha: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["time", "id"], kind="stable")
         # adjust=False is the recurrence; ignore_na=True keeps the level through NULL volumes.
-        volume = pdf["volume"].astype("float64")
-        pdf["ewma"] = volume.ewm(alpha=alpha, adjust=False, ignore_na=True).mean().to_numpy()
+        pdf["ewma"] = pdf["level"].ewm(alpha=alpha, adjust=False, ignore_na=True).mean().to_numpy()
         return pdf[["symbol", "id", "time", "volume", "ewma"]]
     return run
 
@@ -45,7 +44,7 @@ EWMA_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("id", T.StringType()),
     T.StructField("time", T.TimestampType()),
-    T.StructField("volume", T.LongType()),
+    T.StructField("volume", T.StringType()),
     T.StructField("ewma", T.DoubleType()),
 ])
 
@@ -58,6 +57,9 @@ def volume_ewma(bars: DataFrame, alpha: float = EWMA_ALPHA) -> DataFrame:
     volume it is NULL. The recurrence runs per symbol in ``applyInPandas`` (Arrow
     batches), since it has no closed form that stays exact over long series.
     """
-    return (bars.select("symbol", "id", "time", "volume")
+    # pandas turns a nullable integer into a float, so the volume itself travels as text.
+    return (bars.select("symbol", "id", "time", F.col("volume").cast("string").alias("volume"),
+                        F.col("volume").cast("double").alias("level"))
             .groupBy("symbol")
-            .applyInPandas(_ewma_frame(alpha), EWMA_SCHEMA))
+            .applyInPandas(_ewma_frame(alpha), EWMA_SCHEMA)
+            .withColumn("volume", F.col("volume").cast("long")))

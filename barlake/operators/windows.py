@@ -1,7 +1,8 @@
 """Volume statistics over time buckets: epoch-aligned five-day windows and Monday weeks.
 
 Each is one hash aggregation keyed by (symbol, bucket) with partial aggregation,
-so the shuffle carries one partial row per group and map task.
+so the shuffle carries one partial row per group and map task. A volume total beyond
+64 bits is NULL, here and in every other volume sum.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ def window_volume_stats(bars: DataFrame, duration: str = WINDOW_DURATION,
     window has at least five counted bars or totals 0). Works on a stream too,
     where a watermark on ``time`` closes windows."""
     stats = (bars.groupBy("symbol", F.window("time", duration).alias("window"))
-             .agg(F.sum("volume").alias("total_volume"), F.avg("volume").alias("avg_volume")))
+             .agg(F.try_sum("volume").alias("total_volume"), F.avg("volume").alias("avg_volume")))
     return stats.select(
         "symbol",
         F.col("window.start").alias("window_start"),
@@ -44,7 +45,7 @@ def with_window_stats(bars: DataFrame, duration: str = WINDOW_DURATION) -> DataF
               .withColumn("window_end", F.col("_w.end"))
               .drop("_w"))
     stats = (framed.groupBy("symbol", "window_start")
-             .agg(F.sum("volume").alias("total_volume"), F.avg("volume").alias("avg_volume")))
+             .agg(F.try_sum("volume").alias("total_volume"), F.avg("volume").alias("avg_volume")))
     return framed.join(stats, ["symbol", "window_start"], "inner").select(
         *bars.columns, "window_start", "window_end", "total_volume", "avg_volume")
 
@@ -66,7 +67,7 @@ def weekly_volume_stats(bars: DataFrame, factor: float = SURGE_FACTOR) -> DataFr
         grouped = bars.groupBy("symbol", week_start(F.col("time")).alias("week_start"))
         start = F.col("week_start")
         end = start + F.expr("INTERVAL 7 DAYS")
-    stats = grouped.agg(F.sum("volume").alias("total_volume"), F.avg("volume").alias("avg_volume"),
+    stats = grouped.agg(F.try_sum("volume").alias("total_volume"), F.avg("volume").alias("avg_volume"),
                         F.count(F.lit(1)).alias("bars"))
     return stats.select(
         "symbol", start.alias("week_start"), end.alias("week_end"),

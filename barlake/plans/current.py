@@ -66,7 +66,7 @@ def sector_volume_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total volume and symbol count per sector and calendar month (NULL sector kept)."""
     bars = _with_listing(current_bars(spark, data_dir), spark, data_dir, "sector")
     return (bars.groupBy("sector", month_start(F.col("time")).alias("month_start"))
-            .agg(F.sum("volume").alias("total_volume"), F.count_distinct("symbol").alias("symbols")))
+            .agg(F.try_sum("volume").alias("total_volume"), F.count_distinct("symbol").alias("symbols")))
 
 
 def market_breadth_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def top_symbols_by_monthly_volume(spark: SparkSession, data_dir: str, top: int =
     """
     bars = current_bars(spark, data_dir)
     totals = (bars.groupBy("symbol", month_start(F.col("time")).alias("month_start"))
-              .agg(F.sum("volume").alias("total_volume"))
+              .agg(F.try_sum("volume").alias("total_volume"))
               .where(F.col("total_volume").isNotNull()))
     rank = F.row_number().over(Window.partitionBy("month_start").orderBy(F.desc("total_volume"), F.asc("symbol")))
     ranked = totals.withColumn("rank", rank)

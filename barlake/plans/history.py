@@ -110,7 +110,7 @@ def backfill_result_tables(spark: SparkSession, data_dir: str, folder: str | Non
         "trend_by_day": bars.select("symbol", "id", "time", "open", "close",
                                     trend(F.col("open"), F.col("close")).alias("trend")),
         "volume_by_month": bars.groupBy("symbol", F.month("time").alias("month"))
-                               .agg(F.sum("volume").alias("total_by_month")),
+                               .agg(F.try_sum("volume").alias("total_by_month")),
         "mutation_check": window_volume_stats(bars),
     }
     written = []

@@ -56,14 +56,14 @@ def volume_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total volume per symbol and month number 1-12, all years merged (the original consumer's grouping)."""
     bars = valid_bars(spark, data_dir)
     return (bars.groupBy("symbol", F.month("time").alias("month"))
-            .agg(F.sum("volume").alias("total_by_month")))
+            .agg(F.try_sum("volume").alias("total_by_month")))
 
 
 def volume_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total volume per symbol and calendar month, years kept apart."""
     bars = valid_bars(spark, data_dir)
     return (bars.groupBy("symbol", month_start(F.col("time")).alias("month_start"))
-            .agg(F.sum("volume").alias("total_volume")))
+            .agg(F.try_sum("volume").alias("total_volume")))
 
 
 def mutation_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ latest months.
 
 Replays of a batch after a failure are harmless:
 
-* The merged rows are first written to a staging folder stamped with the batch id.
+* The merged rows are first written to a staging folder stamped with the query and the batch id.
   If the job dies while partitions are being replaced, the rerun of the same batch
   finds the complete staged rows and only repeats the replacement.
 * If the batch already landed, merging it again picks the same winner per key, so
@@ -30,25 +30,34 @@ from pyspark.sql import functions as F
 
 PART = "part"
 BATCH = "_batch"
+GENERATION = "_generation"
+# The partition of keys without a partition value; Parquet folders can't tell "" from NULL.
+NO_PART = "none"
+# The local property in which Spark names the running streaming query.
+QUERY_ID = "sql.streaming.queryId"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.text(path)
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 class KeyedTable:
     """One row per ``keys``; the row with the greatest ``order`` wins.
 
     ``partition`` maps the key columns to the partition value (a Column); by default
-    the table is one partition. ``order`` defaults to the micro-batch id, which suits
-    tables fed by update-mode aggregates whose rows carry complete new values.
+    the table is one partition. ``order`` defaults to the generation of the streaming
+    query and its micro-batch id, which suits tables fed by update-mode aggregates whose
+    rows carry complete new values. The generation rises when a query with a new
+    checkpoint takes over, because its batch ids start again from 0.
     """
 
-    def __init__(self, path: str, keys: Sequence[str], order: Sequence[str] = (BATCH,),
+    def __init__(self, path: str, keys: Sequence[str], order: Sequence[str] = (GENERATION, BATCH),
                  partition: Callable[[], Column] | None = None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
@@ -77,37 +86,42 @@ class KeyedTable:
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if not self._staged(spark, batch_id):
-            incoming = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).withColumn(PART, self.partition())
+        query = spark.sparkContext.getLocalProperty(QUERY_ID) or ""
+        staged_query, staged_batch, generation = self._stamp(spark)
+        if (staged_query, staged_batch) != (query, batch_id):
+            generation += staged_query != query
+            part = self.partition().cast("string")
+            incoming = (batch.withColumn(GENERATION, F.lit(generation).cast("bigint"))
+                        .withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+                        .withColumn(PART, F.when(part != "", part).otherwise(NO_PART)))
             merged = self._resolve(incoming)
-            if _exists(spark, self.path):
+            if path_exists(spark, self.path):
                 # The partitions a batch touches: a short list, bounded by the table's
                 # partition count (months for bar tables). As literal values they prune
                 # partitions at the scan, so only those partitions are read.
                 touched = [row[0] for row in incoming.select(PART).distinct().collect()]
                 stored = spark.read.schema(merged.schema).parquet(self.path).where(F.col(PART).isin(touched))
                 merged = self._resolve(stored.unionByName(merged))
-            (merged.withColumn("_staged_batch", F.lit(batch_id).cast("bigint"))
-             .write.mode("overwrite").parquet(self.staging))
-        staged = spark.read.parquet(self.staging).drop("_staged_batch")
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            stamp = F.struct(F.lit(query).alias("query"), F.lit(batch_id).cast("bigint").alias("batch"),
+                             F.lit(generation).cast("bigint").alias("generation"))
+            merged.withColumn("_stamp", stamp).write.mode("overwrite").parquet(self.staging)
+        staged = spark.read.parquet(self.staging).drop("_stamp")
+        # One task writes a partition, so each batch leaves one file there.
+        (staged.repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PART).parquet(self.path))
 
-    def _staged(self, spark: SparkSession, batch_id: int) -> bool:
-        """True when the staging folder holds the complete merge of this very batch."""
-        if not _exists(spark, f"{self.staging}/_SUCCESS"):
-            return False
-        stamp = spark.read.parquet(self.staging).select("_staged_batch").limit(1).collect()
-        return bool(stamp) and stamp[0][0] == batch_id
+    def _stamp(self, spark: SparkSession) -> tuple[str | None, int | None, int]:
+        """Query, batch and generation of the last completely staged merge."""
+        if not path_exists(spark, f"{self.staging}/_SUCCESS"):
+            return None, None, 0
+        found = spark.read.parquet(self.staging).select("_stamp.*").first()
+        return (found.query, found.batch, found.generation) if found else (None, None, 0)
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         """The current table: one row per key (bookkeeping columns dropped).
 
         A table that has received no rows yet reads as empty with ``schema``.
         """
-        try:
-            return spark.read.parquet(self.path).drop(PART, BATCH)
-        except AnalysisException:
-            if schema is None:
-                raise
+        if schema is not None and not path_exists(spark, self.path):
             return spark.createDataFrame([], schema)
+        return spark.read.parquet(self.path).drop(PART, BATCH, GENERATION)

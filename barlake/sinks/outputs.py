@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from barlake.schema import BAR_TOPIC
@@ -68,36 +67,44 @@ def jdbc_append(batch: DataFrame, url: str, table: str, properties: dict, batch_
     batch.write.option("batchsize", str(batch_size)).jdbc(url, table, mode="append", properties=properties)
 
 
-def jdbc_create_table(empty: DataFrame, url: str, table: str, properties: dict, column_types: str | None = None) -> None:
-    """Create a result table if it does not exist, from an empty frame with its schema.
-
-    Primary keys need plain DDL in the database; this only declares the columns.
-    """
-    writer = empty.limit(0).write
-    if column_types:
-        writer = writer.option("createTableColumnTypes", column_types)
-    writer.jdbc(url, table, mode="ignore", properties=properties)
-
-
-# Column types of the result tables in a database (volumes widened to BIGINT).
-RESULT_TABLE_TYPES = {
-    "stock_1": "symbol VARCHAR(16), id VARCHAR(50), time TIMESTAMP, open DOUBLE PRECISION, "
-               "high DOUBLE PRECISION, low DOUBLE PRECISION, close DOUBLE PRECISION, volume BIGINT, test VARCHAR(50)",
-    "avg_by_day": "symbol VARCHAR(16), id VARCHAR(50), time TIMESTAMP, avg_by_day DOUBLE PRECISION",
-    "trend_by_day": "symbol VARCHAR(16), id VARCHAR(50), time TIMESTAMP, open DOUBLE PRECISION, "
-                    "close DOUBLE PRECISION, trend VARCHAR(50)",
-    "volume_by_month": "symbol VARCHAR(16), month INTEGER, total_by_month BIGINT",
-    "mutation_check": "symbol VARCHAR(16), window_start TIMESTAMP, window_end TIMESTAMP, total_volume BIGINT, "
-                      "avg_volume DOUBLE PRECISION, mutation_check BOOLEAN",
+# Columns and primary keys of the result tables in a database (volumes widened to BIGINT).
+RESULT_TABLES = {
+    "stock_1": ("symbol VARCHAR(16), id VARCHAR(50), time TIMESTAMP, open DOUBLE PRECISION, high DOUBLE PRECISION, "
+                "low DOUBLE PRECISION, close DOUBLE PRECISION, volume BIGINT, test VARCHAR(50)", "symbol, id"),
+    "avg_by_day": ("symbol VARCHAR(16), id VARCHAR(50), time TIMESTAMP, avg_by_day DOUBLE PRECISION", "symbol, id"),
+    "trend_by_day": ("symbol VARCHAR(16), id VARCHAR(50), time TIMESTAMP, open DOUBLE PRECISION, "
+                     "close DOUBLE PRECISION, trend VARCHAR(50)", "symbol, id"),
+    "volume_by_month": ("symbol VARCHAR(16), month INTEGER, total_by_month BIGINT", "symbol, month"),
+    "mutation_check": ("symbol VARCHAR(16), window_start TIMESTAMP, window_end TIMESTAMP, total_volume BIGINT, "
+                       "avg_volume DOUBLE PRECISION, mutation_check BOOLEAN", "symbol, window_start"),
 }
 
 
-def create_result_tables(spark, url: str, properties: dict, tables=RESULT_TABLE_TYPES) -> None:
-    """Create the result tables in a database if they do not exist (columns only)."""
-    for name, columns in tables.items():
-        fields = [c.strip().split(" ")[0] for c in columns.split(",")]
-        empty = spark.createDataFrame([], T.StructType([T.StructField(f, T.StringType()) for f in fields]))
-        jdbc_create_table(empty, url, name, properties, columns)
+def create_statement(table: str) -> str:
+    """Plain DDL for one result table: Spark's own table creation declares no keys."""
+    columns, key = RESULT_TABLES[table]
+    return f"CREATE TABLE IF NOT EXISTS {table} ({columns}, PRIMARY KEY ({key}))"
+
+
+def create_result_tables(spark, url: str, properties: dict) -> None:
+    """Create the result tables in a database if they do not exist."""
+    _execute(spark, url, properties, *map(create_statement, RESULT_TABLES))
+
+
+def _execute(spark, url: str, properties: dict, *statements: str) -> None:
+    """Run SQL statements in a database over one connection."""
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for key, value in properties.items():
+        props.setProperty(key, value)
+    connection = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        for text in statements:
+            statement = connection.createStatement()
+            statement.executeUpdate(text)
+            statement.close()
+    finally:
+        connection.close()
 
 
 def start_jdbc_append(stream: DataFrame, url: str, table: str, properties: dict, checkpoint: str,
@@ -144,14 +151,4 @@ def jdbc_upsert(batch: DataFrame, url: str, table: str, keys: list[str], propert
         batch = batch.dropDuplicates(keys)
     staging = staging or f"{table}_staging"
     batch.write.jdbc(url, staging, mode="overwrite", properties=properties)
-    jvm = batch.sparkSession.sparkContext._jvm
-    props = jvm.java.util.Properties()
-    for key, value in properties.items():
-        props.setProperty(key, value)
-    connection = jvm.java.sql.DriverManager.getConnection(url, props)
-    try:
-        statement = connection.createStatement()
-        statement.executeUpdate(merge_statement(table, staging, batch.columns, list(keys), order))
-        statement.close()
-    finally:
-        connection.close()
+    _execute(batch.sparkSession, url, properties, merge_statement(table, staging, batch.columns, list(keys), order))

@@ -18,15 +18,10 @@ append-only results use the exactly-once Parquet file sink.
 from __future__ import annotations
 
 import time
-from contextlib import contextmanager
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from barlake.functions.bar_math import SURGE_FACTOR, ohlc_mean, surge_flag, trend
 from barlake.operators import messages as msg
@@ -34,16 +29,18 @@ from barlake.operators import history as hist
 from barlake.operators import quality, windows
 from barlake.operators.resample import month_start
 from barlake.operators.publish import bar_messages
-from barlake.operators.sequence import BASELINE_BARS
+from barlake.operators.sequence import BASELINE_BARS, with_volume_baseline
 from barlake.plans.messages import decode_messages
 from barlake.schema import MESSAGES, TRADES
 from barlake.session import run_folder, use_utc
-from barlake.sinks.keyed import KeyedTable
+from barlake.sinks.keyed import KeyedTable, path_exists
 from barlake.sinks.outputs import TRIGGER_INTERVAL, append_folder, console, trigger
 from barlake.sources.topic import landed_table_stream
 
 # Event-time watermark delay of the streaming queries.
 WATERMARK_DELAY = "1 minute"
+# Buckets of symbols in each month of a keyed bar table.
+SYMBOL_BUCKETS = 4
 # Columns that order messages of one bar key: send time, then offset.
 BAR_ORDER = ("_ts", "_offset", "_partition")
 
@@ -56,9 +53,15 @@ def decoded_stream(messages: DataFrame) -> DataFrame:
 
 
 def bar_table(path: str) -> KeyedTable:
-    """A result table keyed on (symbol, id), newest message wins, partitioned by the
-    bar's month (the first six characters of the id)."""
-    return KeyedTable(path, ("symbol", "id"), BAR_ORDER, partition=lambda: F.substring(F.col("id"), 1, 6))
+    """A result table keyed on (symbol, id), newest message wins, partitioned by the bar's
+    month (the first six characters of the id) and a bucket of its symbol, so a batch
+    rewrites only its own symbols' share of the months it touches."""
+    return KeyedTable(path, ("symbol", "id"), BAR_ORDER,
+                      partition=lambda: F.concat_ws("-", F.substring("id", 1, 6), symbol_bucket()))
+
+
+def symbol_bucket() -> Column:
+    return F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_BUCKETS)).cast("string")
 
 
 def _with_order(bars: DataFrame, *cols) -> DataFrame:
@@ -66,7 +69,7 @@ def _with_order(bars: DataFrame, *cols) -> DataFrame:
                        F.col("partition").alias("_partition"))
 
 
-def start_upsert(stream: DataFrame, table: KeyedTable, checkpoint: str, mode: str = "append",
+def start_upsert(stream: DataFrame, table: KeyedTable | SurgeTable, checkpoint: str, mode: str = "append",
                  interval: str | None = TRIGGER_INTERVAL, name: str | None = None) -> StreamingQuery:
     """Upsert every micro-batch of ``stream`` into ``table``."""
     writer = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
@@ -84,21 +87,6 @@ def _finish(query: StreamingQuery) -> None:
         raise error
 
 
-@contextmanager
-def _run_partitions(spark: SparkSession):
-    """State partitions for a run over a landed table: the session's shuffle partitions,
-    capped at twice the available cores, so a small machine does not open hundreds of
-    nearly empty state stores. A query copies the session settings when it starts and
-    its checkpoint fixes the number, so the setting is restored right after start."""
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(max(1, min(int(before), 2 * spark.sparkContext.defaultParallelism))))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return landed_table_stream(spark, data_dir, "bar_messages", MESSAGES)
@@ -128,13 +116,13 @@ def volume_by_month_stream(decoded: DataFrame) -> DataFrame:
     """Running volume per symbol and month number (years merged); emits changed totals.
     Late bars are counted: the key holds no event time, so nothing is dropped."""
     bars = msg.valid_bars(decoded)
-    return bars.groupBy("symbol", F.month("time").alias("month")).agg(F.sum("volume").alias("total_by_month"))
+    return bars.groupBy("symbol", F.month("time").alias("month")).agg(F.try_sum("volume").alias("total_by_month"))
 
 
 def volume_by_year_month_stream(decoded: DataFrame) -> DataFrame:
     bars = msg.valid_bars(decoded)
     return (bars.groupBy("symbol", month_start(F.col("time")).alias("month_start"))
-            .agg(F.sum("volume").alias("total_volume")))
+            .agg(F.try_sum("volume").alias("total_volume")))
 
 
 def mutation_check_stream(decoded: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -155,7 +143,7 @@ def window_join_stream(decoded: DataFrame, delay: str = WATERMARK_DELAY,
     :func:`mutation_check_stream`, with three stateful operators instead of one."""
     bars = msg.valid_bars(decoded).withWatermark("time", delay)
     stats = (bars.groupBy("symbol", F.window("time", duration).alias("window"))
-             .agg(F.sum("volume").alias("total_volume"), F.avg("volume").alias("avg_volume")))
+             .agg(F.try_sum("volume").alias("total_volume"), F.avg("volume").alias("avg_volume")))
     per_bar = bars.select(F.col("symbol").alias("bar_symbol"), F.window("time", duration).alias("bar_window"))
     joined = per_bar.join(stats, (F.col("bar_symbol") == F.col("symbol")) & (F.col("bar_window") == F.col("window")))
     flagged = joined.select("symbol", "window", "total_volume", "avg_volume",
@@ -217,68 +205,40 @@ def start_kafka_publish(messages: DataFrame, bootstrap_servers: str, checkpoint:
     return trigger(writer, interval).start()
 
 
-SURGE_OUTPUT = T.StructType([
-    T.StructField("symbol", T.StringType()), T.StructField("id", T.StringType()),
-    T.StructField("time", T.TimestampType()), T.StructField("volume", T.LongType()),
-    T.StructField("baseline", T.DoubleType()), T.StructField("surge", T.BooleanType()),
-    T.StructField("_ts", T.TimestampType()), T.StructField("_offset", T.LongType()),
-    T.StructField("_partition", T.IntegerType()),
-])
-SURGE_STATE = T.StructType([
-    T.StructField("ids", T.ArrayType(T.StringType())),
-    T.StructField("times", T.ArrayType(T.LongType())),
-    T.StructField("volumes", T.ArrayType(T.DoubleType())),
-])
-
-
-def _surge_updater(lookback: int, factor: float, keep: int):
-    """Per symbol: keep the latest ``keep`` bars (by time, id) in state. Each arriving
-    bar, in topic order, replaces its earlier version; then it and the ``lookback`` bars
-    after it (whose baselines include it) are re-evaluated against the mean of the
-    ``lookback`` bars before each, and emitted stamped with the arriving message's
-    order, so the keyed table keeps the latest evaluation of every bar."""
-    def evaluate(ordered, j):
-        prior = [v for _, _, v in ordered[max(0, j - lookback):j]]
-        known = [v for v in prior if not np.isnan(v)]
-        baseline = float(np.mean(known)) if len(prior) == lookback and known else None
-        volume = ordered[j][2]
-        surge = bool(baseline is not None and not np.isnan(volume) and volume >= factor * baseline)
-        return baseline, surge
-
-    def update(key, frames, state):
-        volumes = {}
-        if state.exists:
-            ids, times, vols = state.get
-            volumes = {i: (t, v) for i, t, v in zip(ids, times, vols)}
-        out = []
-        for pdf in frames:
-            for row in pdf.sort_values(["_ts", "_offset"], kind="stable").to_dict("records"):
-                micros = int(pd.Timestamp(row["time"]).value // 1000)
-                volumes[row["id"]] = (micros, np.nan if pd.isna(row["volume"]) else float(row["volume"]))
-                ordered = sorted(((t, i, v) for i, (t, v) in volumes.items()))
-                pos = next(j for j, (_, i, _) in enumerate(ordered) if i == row["id"])
-                for j in range(pos, min(len(ordered), pos + lookback + 1)):
-                    t, bar_id, v = ordered[j]
-                    baseline, surge = evaluate(ordered, j)
-                    out.append((key[0], bar_id, pd.Timestamp(t * 1000), None if np.isnan(v) else int(v),
-                                baseline, surge, row["_ts"], row["_offset"], row["_partition"]))
-        latest = sorted(((t, i, v) for i, (t, v) in volumes.items()))[-keep:]
-        state.update(([i for _, i, _ in latest], [t for t, _, _ in latest], [v for _, _, v in latest]))
-        yield pd.DataFrame(out, columns=SURGE_OUTPUT.fieldNames())
-    return update
-
-
-def volume_surge_stream(decoded: DataFrame, lookback: int = BASELINE_BARS, factor: float = SURGE_FACTOR,
-                        keep: int = 64) -> DataFrame:
-    """Flag arriving bars whose volume is ``factor`` times the mean of the symbol's
-    previous ``lookback`` bars. State per symbol is bounded to the latest ``keep``
-    bars; late bars and corrections within that depth also re-evaluate the bars
-    after them, so the upserted table matches the batch result."""
-    bars = msg.valid_bars(decoded).select(
-        "symbol", "id", "time", "volume", F.col("timestamp").alias("_ts"),
-        F.col("offset").alias("_offset"), F.col("partition").alias("_partition"))
-    return bars.groupBy("symbol").applyInPandasWithState(
-        _surge_updater(lookback, factor, keep), SURGE_OUTPUT, SURGE_STATE, "append", GroupStateTimeout.NoTimeout)
+class SurgeTable:
+    """Current bars and their surge flags, kept up to date by micro-batches.
+
+    Each batch is upserted into a table of current bars in message order. Then the
+    baselines of the symbols it touched are computed again over all their bars, with the
+    batch operator, and upserted. A late bar, a correction or an old message that arrives
+    last therefore leaves what a batch run over the whole topic would give.
+    """
+
+    def __init__(self, path: str, lookback: int = BASELINE_BARS, factor: float = SURGE_FACTOR):
+        self.bars = bar_table(f"{path}/bars")
+        self.flags = KeyedTable(f"{path}/flags", ("symbol", "id"), partition=lambda: symbol_bucket())
+        self.lookback, self.factor = lookback, factor
+
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            self.bars.upsert(batch, batch_id)
+            current = self.bars.read(batch.sparkSession).select("symbol", "id", "time", "volume")
+            touched = current.join(batch.select("symbol").distinct(), "symbol", "left_semi")
+            self.flags.upsert(with_volume_baseline(touched, lookback=self.lookback, factor=self.factor), batch_id)
+        finally:
+            batch.unpersist()
+
+    def read(self, spark: SparkSession, schema: str = "symbol string, id string, time timestamp, volume long, "
+                                                      "baseline double, surge boolean") -> DataFrame:
+        return self.flags.read(spark, schema)
+
+
+def volume_stream(decoded: DataFrame) -> DataFrame:
+    """The volume of each arriving bar, with its message order, for a :class:`SurgeTable`."""
+    return _with_order(msg.valid_bars(decoded), "symbol", "id", "time", "volume")
 
 
 def merged_bar_table(path: str) -> KeyedTable:
@@ -323,15 +283,19 @@ def start_result_queries(decoded: DataFrame, folder: str, interval: str | None =
     }
 
 
-def await_first_failure(spark: SparkSession, started: dict[str, StreamingQuery]) -> None:
-    """Block until any query stops; stop the others and raise the first failure."""
-    spark.streams.awaitAnyTermination()
-    failed = [q for q in started.values() if not q.isActive and q.exception() is not None]
-    for q in started.values():
-        if q.isActive:
-            q.stop()
-    if failed:
-        raise failed[0].exception()
+def await_first_failure(started: dict[str, StreamingQuery]) -> None:
+    """Wait until all ``started`` queries end; when one fails, stop the others and raise its failure.
+
+    Other queries of the session play no part, whether they run, have ended or have failed.
+    """
+    running = list(started.values())
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in started.values():
+            if query.isActive:
+                query.stop()
 
 
 # ---------------------------------------------------------------- runs over a landed topic
@@ -340,44 +304,44 @@ def stream_avg_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (symbol, id), the newest bar's OHLC mean, upserted as the topic streams by."""
     folder = run_folder(spark, "avg_by_day")
     table = bar_table(f"{folder}/table")
-    with _run_partitions(spark):
-        query = start_upsert(avg_by_day_stream(decoded_stream(_messages(spark, data_dir))), table,
-                             f"{folder}/checkpoint", interval=None)
+    stream = avg_by_day_stream(decoded_stream(_messages(spark, data_dir)))
+    query = start_upsert(stream, table,
+                         f"{folder}/checkpoint", interval=None)
     _finish(query)
-    return table.read(spark).select("symbol", "id", "time", "avg_by_day")
+    return table.read(spark, stream.schema).select("symbol", "id", "time", "avg_by_day")
 
 
 def stream_trend_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (symbol, id), the newest bar's Up/Down label, upserted as the topic streams by."""
     folder = run_folder(spark, "trend_by_day")
     table = bar_table(f"{folder}/table")
-    with _run_partitions(spark):
-        query = start_upsert(trend_by_day_stream(decoded_stream(_messages(spark, data_dir))), table,
-                             f"{folder}/checkpoint", interval=None)
+    stream = trend_by_day_stream(decoded_stream(_messages(spark, data_dir)))
+    query = start_upsert(stream, table,
+                         f"{folder}/checkpoint", interval=None)
     _finish(query)
-    return table.read(spark).select("symbol", "id", "time", "open", "close", "trend")
+    return table.read(spark, stream.schema).select("symbol", "id", "time", "open", "close", "trend")
 
 
 def stream_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (symbol, id), the newest decoded bar with the tag column, upserted."""
     folder = run_folder(spark, "raw_archive")
     table = bar_table(f"{folder}/stock_1")
-    with _run_partitions(spark):
-        query = start_upsert(raw_archive_stream(decoded_stream(_messages(spark, data_dir))), table,
-                             f"{folder}/checkpoint", interval=None)
+    stream = raw_archive_stream(decoded_stream(_messages(spark, data_dir)))
+    query = start_upsert(stream, table,
+                         f"{folder}/checkpoint", interval=None)
     _finish(query)
-    return table.read(spark).select(*msg.BAR_COLUMNS, "test")
+    return table.read(spark, stream.schema).select(*msg.BAR_COLUMNS, "test")
 
 
 def stream_volume_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running volume per symbol and month number, updated in place each micro-batch."""
     folder = run_folder(spark, "volume_by_month")
     table = KeyedTable(f"{folder}/table", ("symbol", "month"), partition=lambda: F.col("month"))
-    with _run_partitions(spark):
-        query = start_upsert(volume_by_month_stream(decoded_stream(_messages(spark, data_dir))), table,
-                             f"{folder}/checkpoint", mode="update", interval=None)
+    stream = volume_by_month_stream(decoded_stream(_messages(spark, data_dir)))
+    query = start_upsert(stream, table,
+                         f"{folder}/checkpoint", mode="update", interval=None)
     _finish(query)
-    return table.read(spark).select("symbol", F.col("month").cast("int").alias("month"), "total_by_month")
+    return table.read(spark, stream.schema).select("symbol", F.col("month").cast("int").alias("month"), "total_by_month")
 
 
 def stream_volume_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,19 +349,18 @@ def stream_volume_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame
     folder = run_folder(spark, "volume_by_year_month")
     table = KeyedTable(f"{folder}/table", ("symbol", "month_start"),
                        partition=lambda: F.date_format("month_start", "yyyyMM"))
-    with _run_partitions(spark):
-        query = start_upsert(volume_by_year_month_stream(decoded_stream(_messages(spark, data_dir))), table,
-                             f"{folder}/checkpoint", mode="update", interval=None)
+    stream = volume_by_year_month_stream(decoded_stream(_messages(spark, data_dir)))
+    query = start_upsert(stream, table,
+                         f"{folder}/checkpoint", mode="update", interval=None)
     _finish(query)
-    return table.read(spark).select("symbol", "month_start", "total_volume")
+    return table.read(spark, stream.schema).select("symbol", "month_start", "total_volume")
 
 
 def _append_run(spark: SparkSession, job: str, stream: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
     folder = run_folder(spark, job)
-    with _run_partitions(spark):
-        query = append_folder(stream, f"{folder}/table", f"{folder}/checkpoint", partition_by, interval=None)
+    query = append_folder(stream, f"{folder}/table", f"{folder}/checkpoint", partition_by, interval=None)
     _finish(query)
-    return spark.read.parquet(f"{folder}/table")
+    return spark.read.schema(stream.schema).parquet(f"{folder}/table")
 
 
 def stream_mutation_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,13 +404,10 @@ def stream_resample_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_volume_surge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arriving bars flagged against the symbol's previous five bars, upserted per (symbol, id)."""
+    """Current bars flagged against the symbol's previous five bars, updated as the topic streams by."""
     folder = run_folder(spark, "volume_surge")
-    table = bar_table(f"{folder}/table")
-    with _run_partitions(spark):
-        query = start_upsert(volume_surge_stream(decoded_stream(_messages(spark, data_dir))), table,
-                             f"{folder}/checkpoint", interval=None)
-    _finish(query)
+    table = SurgeTable(f"{folder}/table")
+    _finish(start_upsert(volume_stream(decoded_stream(_messages(spark, data_dir))), table, f"{folder}/checkpoint", interval=None))
     return table.read(spark).select("symbol", "id", "time", "volume", "baseline", "surge")
 
 
@@ -455,9 +415,8 @@ def console_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataF
     """Print each micro-batch of decoded bars untruncated; returns the decoded bars."""
     folder = run_folder(spark, "console_preview")
     decoded = decoded_stream(_messages(spark, data_dir))
-    with _run_partitions(spark):
-        query = console(decoded.select("partition", "offset", *msg.BAR_COLUMNS), f"{folder}/checkpoint",
-                        rows=rows, interval=None)
+    query = console(decoded.select("partition", "offset", *msg.BAR_COLUMNS), f"{folder}/checkpoint",
+                    rows=rows, interval=None)
     _finish(query)
     return decode_messages(spark, data_dir)
 
@@ -466,11 +425,12 @@ def run_all_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the four result queries on one decoded stream, run them over the landed
     topic, stop on the first failure, and report the rows in each result table."""
     folder = run_folder(spark, "result_tables")
-    with _run_partitions(spark):
-        started = start_result_queries(decoded_stream(_messages(spark, data_dir)), folder, interval=None)
-    for query in started.values():
-        _finish(query)
-    counts = [spark.read.parquet(f"{folder}/{name}").groupBy().count().select(F.lit(name).alias("table"), "count")
+    started = start_result_queries(decoded_stream(_messages(spark, data_dir)), folder, interval=None)
+    await_first_failure(started)
+    # A table that got no rows may have no folder, or one without files.
+    symbols = lambda path: (spark.read.schema("symbol string").parquet(path) if path_exists(spark, path)
+                            else spark.createDataFrame([], "symbol string"))
+    counts = [symbols(f"{folder}/{name}").groupBy().count().select(F.lit(name).alias("table"), "count")
               for name in started]
     out = counts[0]
     for c in counts[1:]:

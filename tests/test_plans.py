@@ -15,7 +15,7 @@ def test_messages_are_parsed_once(spark, sf01):
     plan = _plan(messages.avg_by_day(spark, sf01))
     # The full payload struct is parsed once; the map parse only appears inside the
     # NaN branch of the price checks.
-    assert len(re.findall(r"from_json\(StructField\(time", plan)) == 1
+    assert len(re.findall(r"from_json\(ArrayType\(StructType\(StructField\(time", plan)) == 1
 
 
 def test_trade_scan_reads_only_needed_columns(spark, sf01):
