@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.hashing import BASE, Fingerprints
-from barlake.llm.tables import corpus_table, materialise, shuffle_partitions
+from barlake.llm.tables import corpus_table, drop_finished_shuffles, materialise, shuffle_partitions
 
 LENGTH = 50
 PART_BYTES = 1 << 21
@@ -191,11 +191,24 @@ def _compare(positions: DataFrame, parts: int, before: int, after: int, last: bo
     return positions.repartitionById(parts, "part").mapInArrow(compared, FINDINGS)
 
 
-def _local(found: Positions) -> Positions:
-    """Positions with those settled inside the task marked and spread evenly."""
+def _local(found: Positions, step: int = 1) -> Positions:
+    """Positions with those settled inside the task marked and spread evenly.
+
+    Of a run of neighbouring settled positions, the first, the last and every ``step``-th stay: their
+    strings of ``step`` bytes cover the same text.
+    """
     repeated, _ = settle(found)
     spread = found.doc.astype(np.uint64) * np.uint64(BASE) >> np.uint64(32)
-    return found._replace(name=np.where(repeated, spread, found.name).astype(np.uint32), around=np.where(repeated, np.uint64(0), found.around | np.uint64(1)))
+    marked = found._replace(name=np.where(repeated, spread, found.name).astype(np.uint32),
+                            around=np.where(repeated, np.uint64(0), found.around | np.uint64(1)))
+    if step == 1 or not repeated.any():
+        return marked
+    at = np.flatnonzero(repeated)
+    first = np.r_[True, (np.diff(at) > 1) | (np.diff(found.at[at]) != 1) | (np.diff(found.doc[at]) != 0)]
+    rank = np.arange(len(at)) - np.flatnonzero(first)[np.cumsum(first) - 1]
+    keep = ~repeated
+    keep[at[(rank % step == 0) | np.r_[first[1:], True]]] = True
+    return marked.take(keep)
 
 
 def _bytes(column: pa.Array) -> list[bytes]:
@@ -225,9 +238,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     if here.size:
                         name = Fingerprints(np.frombuffer(text[low : low + PART_BYTES + length], np.uint8)).of(here, here + length)
                         found.append(Positions((name >> np.uint64(32)).astype(np.uint32), name, np.full(len(name), doc), np.full(len(name), version, np.int32), here + low))
-            yield _deal(_local(Positions.join(found)), parts)
+            yield _deal(_local(Positions.join(found), length), parts)
 
     first = materialise(_compare(docs.select("doc", "version", "text").mapInArrow(chosen, POSITIONS), parts, length - short, length, last=False))
+    drop_finished_shuffles(docs.sparkSession)
     pending = first.where("open").groupBy("doc", "version").agg(F.collect_list("start").alias("at"))
     second = _compare(docs.join(pending, ["doc", "version"]).select("doc", "version", "text", "at").mapInArrow(windows, POSITIONS),
                       parts, 0, length, last=True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.session import shared_root
@@ -19,5 +21,15 @@ def materialise(table: DataFrame) -> DataFrame:
     return table.checkpoint(eager=True)
 
 
+def drop_finished_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps that are materialised.
+
+    It does so once the driver's garbage is collected, which a driver with much memory may put off
+    until the disks are full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
