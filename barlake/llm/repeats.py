@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.hashing import BASE, Fingerprints
-from barlake.llm.tables import corpus_table, drop_finished_shuffles, materialise, shuffle_partitions
+from barlake.llm.tables import corpus_table, shuffle_partitions, written
 
 LENGTH = 50
 PART_BYTES = 1 << 21
@@ -240,11 +240,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                         found.append(Positions((name >> np.uint64(32)).astype(np.uint32), name, np.full(len(name), doc), np.full(len(name), version, np.int32), here + low))
             yield _deal(_local(Positions.join(found), length), parts)
 
-    first = materialise(_compare(docs.select("doc", "version", "text").mapInArrow(chosen, POSITIONS), parts, length - short, length, last=False))
-    drop_finished_shuffles(docs.sparkSession)
+    first = written(_compare(docs.select("doc", "version", "text").mapInArrow(chosen, POSITIONS), parts, length - short, length, last=False),
+                    "repeats")
     pending = first.where("open").groupBy("doc", "version").agg(F.collect_list("start").alias("at"))
-    second = _compare(docs.join(pending, ["doc", "version"]).select("doc", "version", "text", "at").mapInArrow(windows, POSITIONS),
-                      parts, 0, length, last=True)
+    second = written(_compare(docs.join(pending, ["doc", "version"]).select("doc", "version", "text", "at").mapInArrow(windows, POSITIONS),
+                              parts, 0, length, last=True), "repeats")
     return (first.where("not open").unionByName(second).groupBy("doc", "version")
             .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
@@ -281,7 +281,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False)
                     [[{"start": a, "end": b} for a, b in r] for r in runs], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
                 names=["row", "kept", "removed"])
 
-    return keyed.join(spans, ["doc", "version"], "left").select("row", "text", "spans").mapInArrow(trimmed, schema)
+    # The text travels once, inside the row.
+    return keyed.select("row", "doc", "version").join(spans, ["doc", "version"], "left").select("row", "row.text", "spans").mapInArrow(trimmed, schema)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import gc
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.session import shared_root
+from barlake.session import run_folder, shared_root
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,14 +21,19 @@ def materialise(table: DataFrame) -> DataFrame:
     return table.checkpoint(eager=True)
 
 
-def drop_finished_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of steps that are materialised.
+def written(table: DataFrame, job: str) -> DataFrame:
+    """``table`` as a Parquet table in the shared folder: smaller than a checkpoint where rows are many.
 
-    It does so once the driver's garbage is collected, which a driver with much memory may put off
-    until the disks are full.
+    Spark deletes the shuffle files behind it once the driver's garbage is collected, which a driver with
+    much memory may put off until the disks are full.
     """
+    spark, path = table.sparkSession, run_folder(table.sparkSession, job)
+    schema = table.schema
+    table.write.parquet(path)
+    del table
     gc.collect()
     spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
