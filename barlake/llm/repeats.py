@@ -146,14 +146,15 @@ def in_several(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return mask
 
 
-def undecided(found: Positions) -> Positions:
-    """The positions whose short string repeats in another document with its left or right extension."""
+def undecided(found: Positions) -> tuple[Positions, np.ndarray, np.ndarray]:
+    """The positions whose short string repeats in another document with its left or right extension,
+    and for each whether the left and whether the right one does."""
     found = found.take(in_several(found.name, found.doc))
-    name, mask = found.name.astype(np.uint64) << np.uint64(16), np.zeros(len(found.name), bool)
-    for shift in (48, 32):
-        side = found.around >> np.uint64(shift) & np.uint64(0xFFFF)
-        mask |= (side > 0) & in_several(name | side, found.doc)
-    return found.take(mask)
+    name = found.name.astype(np.uint64) << np.uint64(16)
+    sides = [found.around >> np.uint64(shift) & np.uint64(0xFFFF) for shift in (48, 32)]
+    left, right = ((side > 0) & in_several(name | side, found.doc) for side in sides)
+    either = left | right
+    return found.take(either), left[either], right[either]
 
 
 def _deal(found: Positions, parts: int) -> pa.RecordBatch:
@@ -173,7 +174,10 @@ def _findings(found: Positions, start: np.ndarray, end: np.ndarray, open_: np.nd
 
 
 def _compare(positions: DataFrame, parts: int, before: int, after: int, last: bool) -> DataFrame:
-    """Settle equal ranks across all documents; ``open`` marks positions to be ranked by a longer string."""
+    """Settle equal ranks across all documents.
+
+    An ``open`` row asks for the windows that start from ``start`` to ``end`` to be ranked.
+    """
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [c.dtype for c in Positions.empty()]
         found = Positions.join(Positions(*(np.frombuffer(b"".join(batch.column(i + 1).to_pylist()), kind)
@@ -185,8 +189,10 @@ def _compare(positions: DataFrame, parts: int, before: int, after: int, last: bo
         done = shared.take(repeated)
         yield _findings(done, done.at - before, done.at + after, np.zeros(len(done.at), bool))
         if not last:
-            shared = undecided(shared.take(rest))
-            yield _findings(shared, shared.at, shared.at, np.ones(len(shared.at), bool))
+            shared, left, right = undecided(shared.take(rest))
+            half = (before + 1) // 2
+            yield _findings(shared, shared.at - np.where(left, before, before - half), shared.at - np.where(right, 0, half),
+                            np.ones(len(shared.at), bool))
 
     return positions.repartitionById(parts, "part").mapInArrow(compared, FINDINGS)
 
@@ -231,18 +237,18 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches:
             found = []
             for doc, version, text, at in zip(*(batch.column(i).to_pylist() for i in (0, 1)), _bytes(batch.column(2)), batch.column(3).to_pylist()):
-                starts = np.unique(np.add.outer(np.array(at), np.arange(short - length, 1)))
+                starts = np.unique(np.concatenate([np.arange(a["start"], a["end"] + 1) for a in at]))
                 starts = starts[(starts >= 0) & (starts <= len(text) - length)]
                 for low in range(0, len(text), PART_BYTES):
                     here = starts[(starts >= low) & (starts < low + PART_BYTES)] - low
                     if here.size:
                         name = Fingerprints(np.frombuffer(text[low : low + PART_BYTES + length], np.uint8)).of(here, here + length)
-                        found.append(Positions((name >> np.uint64(32)).astype(np.uint32), name, np.full(len(name), doc), np.full(len(name), version, np.int32), here + low))
+                        found.append(Positions((name >> np.uint64(32)).astype(np.uint32), name & np.uint64(0xFFFFFFFF), np.full(len(name), doc), np.full(len(name), version, np.int32), here + low))
             yield _deal(_local(Positions.join(found), length), parts)
 
     first = written(_compare(docs.select("doc", "version", "text").mapInArrow(chosen, POSITIONS), parts, length - short, length, last=False),
                     "repeats")
-    pending = first.where("open").groupBy("doc", "version").agg(F.collect_list("start").alias("at"))
+    pending = first.where("open").groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end")).alias("at"))
     second = written(_compare(docs.join(pending, ["doc", "version"]).select("doc", "version", "text", "at").mapInArrow(windows, POSITIONS),
                               parts, 0, length, last=True), "repeats")
     return (first.where("not open").unionByName(second).groupBy("doc", "version")
