@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,8 +32,10 @@ def written(table: DataFrame, job: str) -> DataFrame:
     schema = table.schema
     table.write.parquet(path)
     del table
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):  # Java lets go of its side a moment after Python
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(1)
     return spark.read.schema(schema).parquet(path)
 
 
