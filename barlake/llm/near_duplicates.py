@@ -2,8 +2,9 @@
 
 Texts with equal shingle sets are one node from the start, so copies never form pairs. In each of
 ``TREES`` independent trees every node follows the branches of its minwise tokens. A branch with few
-nodes is compared exhaustively by sketches; a larger one branches again by fresh tokens, which keeps
-similar nodes together and parts the others. Nodes still together at the last level are taken as alike.
+nodes is compared exhaustively by sketches. A larger one whose nodes nearly all resemble its first is
+taken whole as candidates. Any other branches again by fresh tokens, which keeps similar nodes together
+and parts the others. Nodes still together at the last level are taken as alike.
 
 This yields candidate clusters that hold all links with near certainty: a pair at the threshold shares
 no branch in about one of a million cases. Every cluster is then settled on the full shingle sets: exact
@@ -31,6 +32,8 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 TREES, LEVELS, BRANCHES = 5, 6, 2
 SMALL_BRANCH = 1024
+# The share of a large branch that must resemble its first node for the branch to be taken whole.
+UNIFORM_SHARE = 0.9
 SKETCH_SLACK = 0.25
 BLOCK_SHINGLES = 1_000_000
 CHUNK_BYTES = 1 << 21
@@ -161,7 +164,15 @@ def candidate_links(nodes: DataFrame, least_similarity: float) -> DataFrame:
         if level == LEVELS:
             links.append(large.select(F.col("node").alias("a"), F.col("least").alias("b")))
             break
-        paths = large.join(nodes.select("node", "sketch"), "node").select(
+        large = large.join(nodes.select("node", "sketch"), "node")
+        firsts = nodes.select(F.col("node").alias("least"), F.col("sketch").alias("first"))
+        agreeing = F.size(F.filter(F.zip_with("sketch", "first", lambda x, y: x == y), lambda same: same))
+        alike = (agreeing >= least_similarity * len(FACTORS)).cast("int")
+        # One row for each large branch.
+        uniform = large.join(firsts, "least").groupBy("path").agg((F.avg(alike) >= UNIFORM_SHARE).alias("uniform"))
+        large = materialise(large.join(uniform, "path"))
+        links.append(large.where("uniform").select(F.col("node").alias("a"), F.col("least").alias("b")))
+        paths = large.where("not uniform").select(
             "node", "tree", F.explode(branch(F.col("path"), level, F.col("tree"))).alias("path"))
     edges = links[0]
     for more in links[1:]:
