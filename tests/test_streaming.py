@@ -38,8 +38,9 @@ def test_keyed_bar_tables_equal_current_bars(spark, data_dir):
     archive = jobs.stream_raw_archive(spark, data_dir)
     _same(archive, bars.select(*msg.BAR_COLUMNS, F.lit("test").alias("test")))
     trend = jobs.stream_trend_by_day(spark, data_dir)
-    assert trend.count() == bars.count()
-    assert trend.groupBy("symbol", "id").count().where("count > 1").count() == 0
+    label = F.expr("CASE WHEN open IS NULL OR close IS NULL THEN NULL "
+                   "WHEN open < close AND NOT isnan(open) AND NOT isnan(close) THEN 'Up' ELSE 'Down' END")
+    _same(trend, bars.select("symbol", "id", "time", "open", "close", label.alias("trend")))
 
 
 def test_update_mode_tables_equal_batch(spark, data_dir):
@@ -63,7 +64,7 @@ def test_append_outputs(spark, data_dir):
     assert dedup.count() == valid.select("symbol", "time").distinct().count()
     assert dedup.join(valid, ["symbol", "time", "partition", "offset"], "left_anti").count() == 0
     archive = jobs.stream_bar_archive(spark, data_dir)
-    _same(archive.drop("month_start"), valid)
+    _same(archive, valid.withColumn("month_start", F.trunc("time", "month")))
     quarantined = plans.quarantine_messages(spark, data_dir).where("status = 'quarantined'")
     _same(jobs.stream_quarantine(spark, data_dir).select("partition", "offset", "reason"),
           quarantined.select("partition", "offset", "reason"))
