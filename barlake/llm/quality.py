@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from barlake.llm.columns import WORD, let, words
 from barlake.llm.tables import corpus_table
 
-SYMBOLS = "#*$%&|<>"
-WHITE_SPACE = " \t\n\x0b\f\r"
+SYMBOL = "[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 BUCKETS = 1 << 14
@@ -36,10 +35,9 @@ POSITION_BITS = 27
 def repeated_words(found: Column) -> Column:
     """Words inside three-word windows that occur at least twice in ``found``."""
     position = lambda packed: packed.bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int")
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size(found) - 3),
-        lambda i: F.shiftleft(F.xxhash64(F.get(found, i), F.get(found, i + 1), F.get(found, i + 2)), POSITION_BITS)
-        .bitwiseOR(i.cast("long")))
+    windows = F.transform(F.sequence(F.lit(0), F.size(found) - 3),
+                          lambda i: F.xxhash64(F.get(found, i), F.get(found, i + 1), F.get(found, i + 2)))
+    packed = lambda hashes: F.sort_array(F.transform(hashes, lambda h, i: F.shiftleft(h, POSITION_BITS).bitwiseOR(i.cast("long"))))
 
     def equal(a: Column, b: Column) -> Column:
         same = F.shiftrightunsigned(a, POSITION_BITS) == F.shiftrightunsigned(b, POSITION_BITS)
@@ -53,19 +51,20 @@ def repeated_words(found: Column) -> Column:
     covered = lambda at: F.aggregate(
         F.transform(at, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - p, F.lit(3)))),
         F.lit(0).cast("long"), lambda total, n: total + n)
-    return F.when(F.size(found) < 3, F.lit(0).cast("long")).otherwise(
-        let(F.sort_array(windows), lambda packed: let(repeats(packed), covered)))
+    none = F.lit(0).cast("long")
+    # Most texts repeat no window and need no sorting.
+    return F.when(F.size(found) < 3, none).otherwise(let(windows, lambda hashes: F.when(
+        F.size(F.array_distinct(hashes)) == F.size(hashes), none).otherwise(let(packed(hashes), lambda p: let(repeats(p), covered)))))
 
 
 def text_statistics(text: Column, found: Column) -> dict[str, Column]:
     """The base statistics, by name, of a text and its words."""
     text = F.coalesce(text, F.lit(""))
-    without = lambda characters: F.translate(text, characters, "")
     filled = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))
     return {
         "n_words": F.size(found).cast("long"),
-        "word_chars": F.length(without(WHITE_SPACE)).cast("long"),
-        "n_symbols": (F.length(text) - F.length(without(SYMBOLS))).cast("long"),
+        "word_chars": F.length(F.array_join(found, "")).cast("long"),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)).cast("long"),
         "n_dup_lines": let(filled, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
         "n_repeat_words": repeated_words(found),
     }
