@@ -72,8 +72,8 @@ def text_statistics(text: Column, found: Column) -> dict[str, Column]:
 
 def ngram_buckets(found: Column) -> Column:
     """The hashed n-grams of the words ``found``, one entry each time."""
-    endings = F.transform(found, lambda w: F.right(w, F.lit(3)))
-    bucket = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
+    endings = F.transform(found, lambda w: F.substring(w, -3, 3))
+    bucket = lambda *parts: F.xxhash64(*parts).bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
     return let(endings, lambda e: F.concat(F.transform(e, lambda w: bucket(w)),
                                            F.transform(e, lambda w, i: bucket(w, F.coalesce(F.get(e, i + 1), F.lit(""))))))
 
