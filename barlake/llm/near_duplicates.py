@@ -8,8 +8,10 @@ and parts the others. Nodes still together at the last level are taken as alike.
 
 This yields candidate clusters that hold all links with near certainty: a pair at the threshold shares
 no branch in about one of a million cases. Every cluster is then settled on the full shingle sets: exact
-counts of common shingles decide each pair. Large clusters are split into blocks, and each pair of
-blocks is settled by itself.
+counts of common shingles decide each pair. Large clusters are split into blocks of bounded text and
+number. Each block is settled by itself, together with a few nodes that all blocks of the cluster share,
+which joins most nodes of a group of near copies. Then only pairs that could still join something are left:
+blocks meet unless both lie in the greatest component found so far or their set sizes rule out a link.
 
 Null texts and texts without words have no shingles and no links. Rows without an id form components
 with a null id unless a linked row has one. An empty table gives an empty result.
@@ -17,6 +19,7 @@ with a null id unless a linked row has one. An empty table gives an empty result
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +38,10 @@ SMALL_BRANCH = 1024
 # The share of a large branch that must resemble its first node for the branch to be taken whole.
 UNIFORM_SHARE = 0.9
 SKETCH_SLACK = 0.25
-BLOCK_SHINGLES = 1_000_000
+# A pair of blocks takes a few matrices of (2 * BLOCK_DOCUMENTS) squared numbers.
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1_000_000, 1000
+# All blocks of a cluster share about one node for this many of a block.
+NODES_PER_SHARED = 16
 CHUNK_BYTES = 1 << 21
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.arange(256, dtype=np.uint8) + np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), 32, 0).astype(np.uint8)
@@ -198,15 +204,58 @@ def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
+def _blocks() -> Column:
+    """The number of blocks for a group of members."""
+    return F.ceil(F.greatest(F.sum("shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)).cast("int").alias("blocks")
+
+
+def single_blocks(members: DataFrame) -> DataFrame:
+    """``members`` with their ``block``; the shared nodes of a cluster are in each of its blocks."""
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    shared = F.pmod(F.xxhash64("node", F.lit("shared")), NODES_PER_SHARED * F.col("blocks")) == 0
+    return members.join(members.groupBy("cluster").agg(_blocks()), "cluster").withColumn(
+        "block", F.explode(F.when(shared, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))))
+
+
+def meeting_blocks(members: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """``members`` of split clusters with each pair of blocks (``block``) that may hold links missing in the components ``found``."""
+    # Sets that share ``percent`` of their union are in the same or in neighbouring size classes.
+    size_class = F.floor(F.log("shingles") / math.log(100 / (percent - 0.5))).cast("int")
+    known = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    greatest = (known.groupBy("cluster", "component").agg(F.count("*").alias("nodes"))
+                .groupBy("cluster").agg(F.max(F.struct("nodes", "component")).alias("greatest")))
+    known = known.join(greatest, "cluster").select(
+        "doc", "node", "cluster", "shingles", (F.col("component") == F.col("greatest.component")).alias("joined"), size_class.alias("size"))
+    groups = known.groupBy("cluster", "joined", "size").agg(_blocks())
+    # One row a block.
+    blocks = groups.select("cluster", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("slot"), "joined", "size").select(
+        "cluster", F.struct("joined", "size", "slot").alias("part"))
+    x, y = F.col("part"), F.col("other")
+    pairs = blocks.join(blocks.withColumnRenamed("part", "other"), "cluster").where(
+        (x <= y) & ~(x.joined & y.joined) & (F.abs(x["size"] - y["size"]) <= 1))
+    places = pairs.select("cluster", F.struct("part", "other").alias("block"), F.explode(F.array_distinct(F.array("part", "other"))).alias("part"))
+    slot = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("slot")
+    return known.join(groups, ["cluster", "joined", "size"]).withColumn("part", F.struct("joined", "size", slot)).join(
+        places, ["cluster", "part"]).select("doc", "node", "cluster", "block")
+
+
 def exact_links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """Edges that join all ``members`` (``doc``, ``node``, ``cluster``, ``shingles``) with similar full sets."""
-    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, own).alias("x"), F.greatest(k, own).alias("y")))
-    placed = members.join(blocks, "cluster").select("doc", "node", "cluster", F.explode(meets).alias("blocks"))
-    # Two blocks: about 2 * BLOCK_SHINGLES words of text a row.
-    groups = (placed.join(docs.select(F.col("doc_id").cast("long").alias("doc"), "text"), "doc")
-              .groupBy("cluster", "blocks").agg(F.collect_list(F.struct("node", "text")).alias("members")).select("members"))
+    members = materialise(members)
+    single = single_blocks(members)
+    links = settled(docs, single, size, percent)
+    split = members.join(members.groupBy("cluster").agg(_blocks()).where("blocks > 1").select("cluster"), "cluster", "left_semi")
+    if split.isEmpty():
+        return links
+    links = materialise(links)
+    return links.unionByName(settled(docs, meeting_blocks(split, connected_components(links), percent), size, percent))
+
+
+def settled(docs: DataFrame, placed: DataFrame, size: int, percent: int) -> DataFrame:
+    """Edges that join the similar nodes of each ``cluster`` and ``block``."""
+    # At most two blocks a row.
+    groups = (placed.select("doc", "node", "cluster", "block").join(docs.select(F.col("doc_id").cast("long").alias("doc"), "text"), "doc")
+              .groupBy("cluster", "block").agg(F.collect_list(F.struct("node", "text")).alias("members")).select("members"))
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
