@@ -225,7 +225,7 @@ def meeting_blocks(members: DataFrame, found: DataFrame, percent: int) -> DataFr
     greatest = (known.groupBy("cluster", "component").agg(F.count("*").alias("nodes"))
                 .groupBy("cluster").agg(F.max(F.struct("nodes", "component")).alias("greatest")))
     known = known.join(greatest, "cluster").select(
-        "doc", "node", "cluster", "shingles", (F.col("component") == F.col("greatest.component")).alias("joined"), size_class.alias("size"))
+        "doc", "version", "node", "cluster", "shingles", (F.col("component") == F.col("greatest.component")).alias("joined"), size_class.alias("size"))
     groups = known.groupBy("cluster", "joined", "size").agg(_blocks())
     # One row a block.
     blocks = groups.select("cluster", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("slot"), "joined", "size").select(
@@ -236,11 +236,11 @@ def meeting_blocks(members: DataFrame, found: DataFrame, percent: int) -> DataFr
     places = pairs.select("cluster", F.struct("part", "other").alias("block"), F.explode(F.array_distinct(F.array("part", "other"))).alias("part"))
     slot = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("slot")
     return known.join(groups, ["cluster", "joined", "size"]).withColumn("part", F.struct("joined", "size", slot)).join(
-        places, ["cluster", "part"]).select("doc", "node", "cluster", "block")
+        places, ["cluster", "part"]).select("doc", "version", "node", "cluster", "block")
 
 
 def exact_links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Edges that join all ``members`` (``doc``, ``node``, ``cluster``, ``shingles``) with similar full sets."""
+    """Edges that join all ``members`` (``doc``, ``version``, ``node``, ``cluster``, ``shingles``) with similar full sets."""
     members = materialise(members)
     single = single_blocks(members)
     links = settled(docs, single, size, percent)
@@ -254,8 +254,11 @@ def exact_links(docs: DataFrame, members: DataFrame, size: int, percent: int) ->
 def settled(docs: DataFrame, placed: DataFrame, size: int, percent: int) -> DataFrame:
     """Edges that join the similar nodes of each ``cluster`` and ``block``."""
     # At most two blocks a row.
-    groups = (placed.select("doc", "node", "cluster", "block").join(docs.select(F.col("doc_id").cast("long").alias("doc"), "text"), "doc")
-              .groupBy("cluster", "block").agg(F.collect_list(F.struct("node", "text")).alias("members")).select("members"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"), "text")
+    # Ids may be null or repeat with other texts, and whole rows may repeat.
+    groups = (placed.select("doc", "version", "node", "cluster", "block")
+              .join(texts, (F.col("version") == F.col("hash")) & F.col("doc").eqNullSafe(F.col("id")))
+              .groupBy("cluster", "block").agg(F.collect_set(F.struct("node", "text")).alias("members")).select("members"))
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -264,7 +267,7 @@ def settled(docs: DataFrame, placed: DataFrame, size: int, percent: int) -> Data
                 found = batch.column(0)[row].values
                 named = {}
                 for node, shingles in zip(found.field("node").to_pylist(), shingle_sets(found.field("text").to_pylist(), size)):
-                    if node_name(shingles) == node:  # ids may repeat with other texts
+                    if node_name(shingles) == node:
                         named[node] = shingles
                 if len(named) < 2:
                     continue
@@ -287,9 +290,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     """
     rows = materialise(_described(docs, shingle_words))
     nodes = materialise(rows.where("shingles > 0").groupBy("node").agg(
-        F.min("doc").alias("doc"), F.max("shingles").alias("shingles"), F.any_value("sketch").alias("sketch")))
+        F.min("doc").alias("doc"), F.coalesce(F.min_by("version", "doc"), F.min("version")).alias("version"), F.max("shingles").alias("shingles"), F.any_value("sketch").alias("sketch")))
     clusters = connected_components(candidate_links(nodes, percent / 100 - SKETCH_SLACK))
-    members = nodes.select("doc", "node", "shingles").join(clusters.withColumnRenamed("component", "cluster"), "node")
+    members = nodes.select("doc", "version", "node", "shingles").join(clusters.withColumnRenamed("component", "cluster"), "node")
     linked = connected_components(exact_links(docs, members, shingle_words, percent))
     named = nodes.select("node", "doc").join(linked, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component"), "doc")
