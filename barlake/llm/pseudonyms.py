@@ -36,7 +36,7 @@ PATTERNS = {
     "card": r"(?<![\d-])(?:\d{4} \d{4} \d{4} \d{4}|\d{4}-\d{4}-\d{4}-\d{4}|\d{13,19})(?![\d-])",
 }
 ANY = "|".join(PATTERNS.values())
-HINT = "[0-9@=:]"  # every value has one of these
+HINT = "[0-9@=:]|AKIA"  # every value has one of these
 KEPT_START = r"^(?:AKIA|\+\d{1,3}[ .-]?|(?i:password|passwd|secret|token|api_key)\s?[=:]\s?\"?)"
 KEPT_END = r"\.[A-Za-z]{2,}$"  # the top-level domain
 
