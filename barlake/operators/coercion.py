@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,3 +41,29 @@ def typed_bars(df: DataFrame, by_position: bool = False, lenient: bool = True, c
     if "symbol" not in out.columns:
         out = out.withColumn("symbol", F.lit(symbol).cast("string"))
     return out.select("symbol", "id", *EXPORT_COLUMNS)
+
+
+# Text forms that stand for a number: a plain or exponential decimal, NaN or an infinity, and for a volume whole digits.
+PRICE_TEXT = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$|^NaN$|^[+-]?Infinity$"
+VOLUME_TEXT = r"^[+-]?\d+$"
+
+
+def untyped_field(records: DataFrame) -> Column:
+    """The first field of a text record that can't be typed, or NULL: a missing symbol, a time, price or volume that
+    is empty or doesn't convert."""
+    typed = {name: F.col(name).try_cast(BAR_TYPES[name]).isNotNull() for name in EXPORT_COLUMNS}
+    for name in EXPORT_COLUMNS[1:]:
+        typed[name] = typed[name] & F.col(name).rlike(VOLUME_TEXT if name == "volume" else PRICE_TEXT)
+    typed = {"symbol": F.col("symbol").isNotNull(), **typed}
+    return F.coalesce(*(F.when(~F.coalesce(fine, F.lit(False)), F.lit(name)) for name, fine in typed.items()))
+
+
+def split_records(records: DataFrame, malformed: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(typed bars, rejected records) of text records; together they are all records.
+
+    A rejected record keeps its text fields and says in ``reason`` which one can't be typed. ``malformed`` names
+    the column that holds the text of records that couldn't be parsed at all.
+    """
+    broken = F.col(malformed).isNotNull() if malformed else F.lit(False)
+    judged = records.withColumn("reason", F.when(broken, F.lit("malformed")).otherwise(untyped_field(records)))
+    return typed_bars(judged.where("reason is null")), judged.where("reason is not null")

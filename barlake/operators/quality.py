@@ -59,6 +59,49 @@ def classify(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"
                           .otherwise(F.lit(STATUS_QUARANTINED)))
 
 
+# What the repair reads besides the fields' text: whether these were JSON strings or numbers.
+FIELD_KINDS = "ARRAY<STRUCT<volume: VARIANT, id: VARIANT, symbol: VARIANT>>"
+JSON_INTEGER = r"^-?(?:0|[1-9][0-9]*)$"
+JSON_NUMBER = r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$"
+REPAIRED_COLUMNS = ("symbol", "id", "time", *PRICE_FIELDS, "volume")
+
+
+def repair(quarantined: DataFrame) -> DataFrame:
+    """Quarantined messages (rows of :func:`classify`) with the bar that the producer's typing rules recover, and
+    ``repaired``: whether it is a valid bar now.
+
+    A price quoted as a JSON number or NaN becomes that number, a volume with a fraction is cut toward zero, a
+    volume quoted as a whole number becomes that number, and a whole-number id becomes its digits. A missing id
+    is the date at the start of a readable time; a missing or unreadable time is midnight of the date in the id.
+    Values that were readable stay, and any other fault keeps the message in quarantine.
+    """
+    text = F.col("raw_value")
+    kinds = F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), FIELD_KINDS), F.lit(0))
+    # A generator, so that each payload is parsed once.
+    parts = quarantined.select("*", F.inline(F.array(F.struct(payload_fields(text).alias("_raw"), kinds.alias("_kind")))))
+    raw, quoted = F.col("_raw"), lambda name: F.schema_of_variant(F.col(f"_kind.{name}")) == "STRING"
+
+    fixed = {}
+    for p in PRICE_FIELDS:
+        number = F.trim(raw[p])
+        value = F.when(number.rlike(JSON_NUMBER), number.try_cast("double"))
+        fixed[p] = F.coalesce(p, F.when(F.abs(value) < float("inf"), value), F.when(number == "NaN", F.lit(float("nan"))))
+    volume = raw["volume"]
+    whole = F.when(volume.rlike("[eE]"), volume.try_cast("double").try_cast("bigint")).otherwise(
+        F.regexp_extract(volume, r"^-?\d+", 0).try_cast("bigint"))
+    fixed["volume"] = F.coalesce("volume", F.when(F.when(quoted("volume"), volume.rlike(JSON_INTEGER)).otherwise(volume.rlike(JSON_NUMBER)), whole))
+    own_id = F.coalesce("id", F.when(~quoted("id") & raw["id"].rlike(JSON_INTEGER), raw["id"]))
+    date_of_time = F.when(raw["id"].isNull() & F.col("time").isNotNull(), F.regexp_replace(F.substring(raw["time"], 1, 10), "-", ""))
+    fixed["id"] = F.coalesce(own_id, date_of_time)
+    fixed["time"] = F.coalesce("time", F.when(own_id.rlike(r"^\d{8}$"), F.try_to_timestamp(own_id, F.lit("yyyyMMdd"))))
+
+    good = is_valid(F.col("symbol"), fixed["id"], fixed["time"]) & (raw["symbol"].isNull() | quoted("symbol"))
+    for name, value in fixed.items():
+        good = good & (raw[name].isNull() | value.isNotNull())
+    others = [c for c in quarantined.columns if c not in fixed]
+    return parts.select(*others, *(value.alias(name) for name, value in fixed.items()), F.coalesce(good, F.lit(False)).alias("repaired"))
+
+
 def compat_mismatches(decoded: DataFrame) -> DataFrame:
     """One row per (message, field) where the narrow decoding differs from the wide one:
     'volume' when the wide volume does not fit 32 bits, a price name when the price is

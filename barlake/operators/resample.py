@@ -36,7 +36,7 @@ def _ohlcv(grouped, price: str = "price", qty: str = "qty", order: Column | None
         F.max(price).alias("high"),
         F.min(price).alias("low"),
         F.max_by(F.col(price), order).alias("close"),
-        F.sum(qty).alias("volume"),
+        F.try_sum(qty).alias("volume"),
         F.count(F.lit(1)).alias("trade_count"),
     )
 
@@ -66,6 +66,33 @@ def trades_to_daily_bars(trades: DataFrame) -> DataFrame:
                        "open", "high", "low", "close", "volume", "trade_count")
 
 
+def late_trade_corrections(trades: DataFrame) -> DataFrame:
+    """Daily bars that trades received after their day's end have changed, as they are with all trades.
+
+    The first version of a bar has the trades received before the next UTC midnight; a bar without any appears
+    too. ``late_trades`` counts the priced trades that the first version lacked. Both versions come from one
+    aggregation over unique trades, so the trades are read and shuffled as for the daily bars alone.
+    """
+    cols = ("trade_id", "symbol", "ts", "price", "qty")
+    unique = (trades.select(*cols, "received_at").where(F.col("price").isNotNull())
+              .groupBy(*cols).agg(F.min("received_at").alias("received_at")))
+    day = F.to_date("ts")
+    known = F.col("received_at") < F.to_timestamp(F.date_add(day, 1))
+    order = F.struct("ts", "trade_id")
+    versions = []
+    for prefix, chosen in (("first_", known), ("", F.lit(True))):
+        price, qty = F.when(chosen, F.col("price")), F.when(chosen, F.col("qty"))
+        versions += [F.min_by("price", F.when(chosen, order)).alias(f"{prefix}open"), F.max(price).alias(f"{prefix}high"),
+                     F.min(price).alias(f"{prefix}low"), F.max_by("price", F.when(chosen, order)).alias(f"{prefix}close"),
+                     F.try_sum(qty).alias(f"{prefix}volume")]
+    bars = unique.groupBy("symbol", day.alias("day")).agg(*versions, F.count_if(~known).alias("late_trades"), F.count_if(known).alias("_known"))
+    changed = F.col("_known") == 0
+    for name in ("open", "high", "low", "close", "volume"):
+        changed = changed | ~F.col(f"first_{name}").eqNullSafe(F.col(name))
+    time = F.to_timestamp(F.col("day"))
+    return bars.where(changed).select("symbol", date_key(time).alias("id"), time.alias("time"), "open", "high", "low", "close", "volume", "late_trades")
+
+
 def trades_to_interval_bars(trades: DataFrame, interval: str = "1 minute") -> DataFrame:
     """OHLCV bars per (symbol, interval bucket aligned to the epoch); empty buckets
     give no row."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.bar_math import trend
 from barlake.operators import history as hist
-from barlake.operators import sequence
+from barlake.operators import performance, sequence
 from barlake.operators.resample import daily_to_monthly_bars, month_start
 from barlake.plans.common import current_bars, decoded_messages, table
 from barlake.sinks.tables import overwrite_table
@@ -99,6 +99,11 @@ def merge_history_with_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.merge_messages_with_history(table(spark, data_dir, "bar_history"), decoded_messages(spark, data_dir))
 
 
+def price_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the return, volatility and deepest fall of its closing price over history and live bars together."""
+    return performance.price_performance(merge_history_with_stream(spark, data_dir))
+
+
 def history_stream_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days that both the landed history and the topic carry, with each field on which they disagree."""
     return hist.overlap_mismatches(table(spark, data_dir, "bar_history"), current_bars(spark, data_dir))

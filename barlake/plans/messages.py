@@ -13,6 +13,7 @@ from barlake.operators import quality, topic, windows
 from barlake.operators.resample import month_start
 from barlake.plans.common import decoded_messages, table, valid_bars
 from barlake.schema import PRICE_FIELDS
+from barlake.session import run_folder
 from barlake.sinks.tables import overwrite_table
 
 DECODED_COLUMNS = ("partition", "offset", "symbol", "id", "time", *PRICE_FIELDS, "volume")
@@ -134,3 +135,26 @@ def write_quarantine_split(spark: SparkSession, data_dir: str, good_path: str, q
     overwrite_table(good, good_path, ("month_start",))
     overwrite_table(bad, quarantine_path)
     classified.unpersist()
+
+
+def write_repaired_split(spark: SparkSession, data_dir: str, good_path: str, quarantine_path: str) -> None:
+    """Like :func:`write_quarantine_split`, with quarantined bars repaired where the producer's typing rules allow.
+
+    ``good_path`` gets the valid bars and the repaired ones, marked in ``repaired``; the other messages stay in
+    ``quarantine_path`` with their raw text and reason. A rerun changes nothing.
+    """
+    classified = quality.classify(msg.on_topic(table(spark, data_dir, "bar_messages"))).persist()
+    judged = quality.repair(classified.where(F.col("status") == quality.STATUS_QUARANTINED)).persist()
+    good = classified.where(F.col("status") == quality.STATUS_GOOD).withColumn("repaired", F.lit(False)).unionByName(
+        judged.where("repaired"), allowMissingColumns=True)
+    overwrite_table(good.select(*DECODED_COLUMNS, "repaired", month_start(F.col("time")).alias("month_start")), good_path, ("month_start",))
+    overwrite_table(judged.where("not repaired").select("partition", "offset", "reason", F.col("raw_value").alias("value")), quarantine_path)
+    judged.unpersist()
+    classified.unpersist()
+
+
+def repair_quarantined_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars recovered from quarantined messages; they are written onward with the good ones."""
+    folder = run_folder(spark, "repaired_bars")
+    write_repaired_split(spark, data_dir, f"{folder}/good", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/good").where("repaired").select(*DECODED_COLUMNS)

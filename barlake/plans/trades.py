@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.operators import approx, resample, sequence
 from barlake.operators.publish import bar_messages
 from barlake.plans.common import table
+from barlake.session import run_folder
+from barlake.sinks.outputs import land_messages
+from barlake.sinks.tables import overwrite_table
 
 # DuckDB statement of the daily trade bars, used by the tests as an independent check.
 RESAMPLE_TRADES_DAILY_SQL = """
@@ -105,3 +110,13 @@ def publish_resampled_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trade bars as keyed JSON messages for the bar topic."""
     bars = resample.trades_to_daily_bars(table(spark, data_dir, "trades"))
     return bar_messages(bars)
+
+
+def correct_late_trade_bars(spark: SparkSession, data_dir: str, send: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Daily bars that late trades have changed. Each is sent to the bar topic as a keyed JSON message, where it
+    replaces the first version; ``send`` writes the messages (by default to a landed copy of the topic)."""
+    folder = run_folder(spark, "late_trade_bars")
+    overwrite_table(resample.late_trade_corrections(table(spark, data_dir, "trades")), f"{folder}/bars")
+    corrected = spark.read.parquet(f"{folder}/bars")
+    (send or (lambda messages: land_messages(messages, f"{folder}/topic")))(bar_messages(corrected))
+    return corrected

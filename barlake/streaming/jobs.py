@@ -183,7 +183,7 @@ def trade_bars_stream(trades: DataFrame, interval: str = "1 minute", delay: str
     order = F.struct("ts", "trade_id")
     bars = unique.groupBy("symbol", F.window("ts", interval).alias("bucket")).agg(
         F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
-        F.max_by("price", order).alias("close"), F.sum("qty").alias("volume"),
+        F.max_by("price", order).alias("close"), F.try_sum("qty").alias("volume"),
         F.count(F.lit(1)).alias("trade_count"))
     return bars.select("symbol", F.col("bucket.start").alias("bar_start"), F.col("bucket.end").alias("bar_end"),
                        "open", "high", "low", "close", "volume", "trade_count")
