@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.codec import payload_fields, payload_text
@@ -132,3 +132,21 @@ def pending_messages(messages: DataFrame, commits: DataFrame, queries=RESULT_QUE
     topic_messages = messages.where(F.col("topic") == BAR_TOPIC).select("partition", "offset")
     cond = (F.col("partition") == F.col("_rp")) & (F.col("offset") >= F.col("resume_offset"))
     return topic_messages.join(resume, cond, "inner").select("query_name", "partition", "offset", "resume_batch_id")
+
+
+def starting_offsets(messages: DataFrame, commits: DataFrame, queries=RESULT_QUERIES, topic: str = BAR_TOPIC) -> DataFrame:
+    """One row per query: ``starting_offsets``, the text that tells a topic stream where to go on after the last commit
+    (every partition of the topic, 0 where nothing was committed), and the number of ``messages`` from there on."""
+    # A short list: the partitions of the topic.
+    partitions = F.map_from_entries(F.collect_list(F.struct(F.col("partition").cast("string"), "resume_offset")))
+    texts = resume_points(messages, commits, queries).groupBy("query_name").agg(F.to_json(F.create_map(F.lit(topic), partitions)).alias("text"))
+    pending = pending_messages(messages, commits, queries).groupBy("query_name").agg(F.count("*").alias("pending"))
+    names = messages.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, queries))).alias("query_name"))
+    return names.join(texts, "query_name", "left").join(pending, "query_name", "left").select(
+        "query_name", F.coalesce("text", F.lit(f'{{"{topic}":{{}}}}')).alias("starting_offsets"), F.coalesce("pending", F.lit(0)).alias("messages"))
+
+
+def from_offsets(messages: DataFrame, offsets: str, topic: str = BAR_TOPIC) -> Column:
+    """Whether a message is at or after its partition's entry in a ``starting_offsets`` text (no entry: always)."""
+    start = F.from_json(F.lit(offsets), "MAP<STRING, MAP<STRING, BIGINT>>")[topic][messages["partition"].cast("string")]
+    return messages["offset"] >= F.coalesce(start, F.lit(0))

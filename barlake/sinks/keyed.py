@@ -90,18 +90,9 @@ class KeyedTable:
         staged_query, staged_batch, generation = self._stamp(spark)
         if (staged_query, staged_batch) != (query, batch_id):
             generation += staged_query != query
-            part = self.partition().cast("string")
-            incoming = (batch.withColumn(GENERATION, F.lit(generation).cast("bigint"))
-                        .withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-                        .withColumn(PART, F.when(part != "", part).otherwise(NO_PART)))
-            merged = self._resolve(incoming)
-            if path_exists(spark, self.path):
-                # The partitions a batch touches: a short list, bounded by the table's
-                # partition count (months for bar tables). As literal values they prune
-                # partitions at the scan, so only those partitions are read.
-                touched = [row[0] for row in incoming.select(PART).distinct().collect()]
-                stored = spark.read.schema(merged.schema).parquet(self.path).where(F.col(PART).isin(touched))
-                merged = self._resolve(stored.unionByName(merged))
+            merged = self._resolve(self._placed(batch).withColumn(GENERATION, F.lit(generation).cast("bigint"))
+                                   .withColumn(BATCH, F.lit(batch_id).cast("bigint")))
+            merged = self._resolve(self._stored(merged, merged.schema).unionByName(merged)) if path_exists(spark, self.path) else merged
             stamp = F.struct(F.lit(query).alias("query"), F.lit(batch_id).cast("bigint").alias("batch"),
                              F.lit(generation).cast("bigint").alias("generation"))
             merged.withColumn("_stamp", stamp).write.mode("overwrite").parquet(self.staging)
@@ -110,6 +101,32 @@ class KeyedTable:
         (staged.repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PART).parquet(self.path))
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        part = self.partition().cast("string")
+        return rows.withColumn(PART, F.when(part != "", part).otherwise(NO_PART))
+
+    def _stored(self, placed: DataFrame, schema) -> DataFrame:
+        """The stored rows of the partitions that ``placed`` rows touch.
+
+        These are a short list, bounded by the table's partition count (months for bar tables). As literal values
+        they prune partitions at the scan, so only those partitions are read.
+        """
+        touched = [row[0] for row in placed.select(PART).distinct().collect()]
+        return placed.sparkSession.read.schema(schema).parquet(self.path).where(F.col(PART).isin(touched))
+
+    def matching(self, rows: DataFrame, schema: str) -> DataFrame:
+        """The table's rows with the keys of ``rows``; ``schema`` gives the columns."""
+        spark, keys = rows.sparkSession, self._placed(rows.select(*self.keys).distinct())
+        if not path_exists(spark, self.path):
+            return spark.createDataFrame([], schema)
+        stored = self._stored(keys, schema)
+        return stored.join(keys, [stored[k].eqNullSafe(keys[k]) for k in self.keys], "left_semi").drop(PART)
+
+    def create(self, spark: SparkSession, schema) -> None:
+        """Create the table without rows if it is not there."""
+        if not path_exists(spark, self.path):
+            self._placed(spark.createDataFrame([], schema)).write.partitionBy(PART).parquet(self.path)
+
     def _stamp(self, spark: SparkSession) -> tuple[str | None, int | None, int]:
         """Query, batch and generation of the last completely staged merge."""
         if not path_exists(spark, f"{self.staging}/_SUCCESS"):
@@ -122,6 +139,39 @@ class KeyedTable:
 
         A table that has received no rows yet reads as empty with ``schema``.
         """
-        if schema is not None and not path_exists(spark, self.path):
-            return spark.createDataFrame([], schema)
-        return spark.read.parquet(self.path).drop(PART, BATCH, GENERATION)
+        if schema is None:
+            return spark.read.parquet(self.path).drop(PART, BATCH, GENERATION)
+        empty = spark.createDataFrame([], schema)
+        return spark.read.schema(empty.schema).parquet(self.path).drop(PART) if path_exists(spark, self.path) else empty
+
+
+class SummedTable(KeyedTable):
+    """One row per ``keys`` whose other columns are running sums.
+
+    A micro-batch brings what to add; NULL adds nothing. The staged rows of a batch hold its finished sums, so a
+    rerun adds nothing twice, and a new query goes on from the sums that an earlier one left.
+    """
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        sums = [c for c in rows.columns if c not in (*self.keys, PART, BATCH, GENERATION)]
+        return rows.groupBy(*self.keys, PART).agg(
+            *(F.sum(c).cast(rows.schema[c].dataType).alias(c) for c in sums), F.max(BATCH).alias(BATCH), F.max(GENERATION).alias(GENERATION)).select(*rows.columns)
+
+
+class BatchFolder:
+    """Rows that each micro-batch adds for good: a folder for every batch, written once however often the batch reruns."""
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def write_once(self, spark: SparkSession, batch_id: int, make: Callable[[], DataFrame]) -> DataFrame:
+        """The rows of this batch, made only if it has not written them before."""
+        query = spark.sparkContext.getLocalProperty(QUERY_ID) or ""
+        folder = f"{self.path}/batch={query}_{batch_id}"
+        if not path_exists(spark, f"{folder}/_SUCCESS"):
+            make().write.mode("overwrite").parquet(folder)
+        return spark.read.parquet(folder)
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        empty = spark.createDataFrame([], schema)
+        return spark.read.schema(empty.schema).parquet(self.path).drop("batch") if path_exists(spark, self.path) else empty

@@ -50,12 +50,16 @@ def append_folder(stream: DataFrame, path: str, checkpoint: str, partition_by: t
     return trigger(writer, interval).start()
 
 
-def console(stream: DataFrame, checkpoint: str, rows: int = 20, mode: str = "append",
-            interval: str | None = TRIGGER_INTERVAL):
-    """Print each micro-batch untruncated."""
-    writer = (stream.writeStream.format("console").outputMode(mode)
-              .option("truncate", "false").option("numRows", str(rows))
-              .option("checkpointLocation", checkpoint))
+def print_rows(batch: DataFrame, batch_id: int) -> None:
+    """Print every row of a batch, untruncated. Rows pass through the driver one partition at a time."""
+    print(f"Batch {batch_id}\n" + " | ".join(batch.columns))
+    for row in batch.toLocalIterator():
+        print(" | ".join("NULL" if value is None else str(value) for value in row))
+
+
+def console(stream: DataFrame, checkpoint: str, mode: str = "append", interval: str | None = TRIGGER_INTERVAL):
+    """Print each micro-batch whole."""
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(print_rows)
     return trigger(writer, interval).start()
 
 

@@ -35,6 +35,7 @@ from barlake.schema import MESSAGES, TRADES
 from barlake.session import run_folder, use_utc
 from barlake.sinks.keyed import KeyedTable, path_exists
 from barlake.sinks.outputs import TRIGGER_INTERVAL, append_folder, console, trigger
+from barlake.sources.tables import read_table
 from barlake.sources.topic import landed_table_stream
 
 # Event-time watermark delay of the streaming queries.
@@ -267,8 +268,14 @@ def start_result_queries(decoded: DataFrame, folder: str, interval: str | None =
                          ) -> dict[str, StreamingQuery]:
     """Start the consumer's four result queries on one decoded stream, each with its own
     checkpoint under ``folder``: per-bar means and trends (upserts), monthly volume
-    (update mode, upserts) and five-day surge windows (append)."""
+    (update mode, upserts) and five-day surge windows (append). Tables that are not there yet are created first."""
     month_table = KeyedTable(f"{folder}/volume_by_month", ("symbol", "month"), partition=lambda: F.col("month"))
+    spark = decoded.sparkSession
+    for table, stream in ((bar_table(f"{folder}/avg_by_day"), avg_by_day_stream), (bar_table(f"{folder}/trend_by_day"), trend_by_day_stream),
+                          (month_table, volume_by_month_stream)):
+        table.create(spark, stream(decoded).schema)
+    if not path_exists(spark, f"{folder}/mutation_check"):
+        spark.createDataFrame([], mutation_check_stream(decoded).schema).write.parquet(f"{folder}/mutation_check")
     return {
         "avg_by_day": start_upsert(avg_by_day_stream(decoded), bar_table(f"{folder}/avg_by_day"),
                                    f"{folder}/_checkpoints/avg_by_day", interval=interval, name="avg_by_day"),
@@ -411,26 +418,32 @@ def stream_volume_surge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark).select("symbol", "id", "time", "volume", "baseline", "surge")
 
 
-def console_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
-    """Print each micro-batch of decoded bars untruncated; returns the decoded bars."""
+def stream_merged_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged bar table: seeded from landed history, then kept up to date by the topic stream."""
+    use_utc(spark)
+    folder = run_folder(spark, "merged_bars")
+    table = merged_bar_table(f"{folder}/table")
+    seed_merged_bars(table, read_table(spark, data_dir, "bar_history"))
+    stream = merged_bars_stream(decoded_stream(_messages(spark, data_dir)))
+    _finish(start_upsert(stream, table, f"{folder}/checkpoint", interval=None))
+    return table.read(spark, stream.schema).select(*msg.BAR_COLUMNS, "origin")
+
+
+def console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print every decoded bar of each micro-batch untruncated; returns the decoded bars."""
     folder = run_folder(spark, "console_preview")
     decoded = decoded_stream(_messages(spark, data_dir))
-    query = console(decoded.select("partition", "offset", *msg.BAR_COLUMNS), f"{folder}/checkpoint",
-                    rows=rows, interval=None)
-    _finish(query)
+    _finish(console(decoded.select("partition", "offset", *msg.BAR_COLUMNS), f"{folder}/checkpoint", interval=None))
     return decode_messages(spark, data_dir)
 
 
 def run_all_streams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start the four result queries on one decoded stream, run them over the landed
+    """Create the result tables, start the four result queries on one decoded stream, run them over the landed
     topic, stop on the first failure, and report the rows in each result table."""
     folder = run_folder(spark, "result_tables")
     started = start_result_queries(decoded_stream(_messages(spark, data_dir)), folder, interval=None)
     await_first_failure(started)
-    # A table that got no rows may have no folder, or one without files.
-    symbols = lambda path: (spark.read.schema("symbol string").parquet(path) if path_exists(spark, path)
-                            else spark.createDataFrame([], "symbol string"))
-    counts = [symbols(f"{folder}/{name}").groupBy().count().select(F.lit(name).alias("table"), "count")
+    counts = [spark.read.schema("symbol string").parquet(f"{folder}/{name}").groupBy().count().select(F.lit(name).alias("table"), "count")
               for name in started]
     out = counts[0]
     for c in counts[1:]:
