@@ -38,8 +38,9 @@ SMALL_BRANCH = 1024
 # The share of a large branch that must resemble its first node for the branch to be taken whole.
 UNIFORM_SHARE = 0.9
 SKETCH_SLACK = 0.25
-# A pair of blocks takes a few matrices of (2 * BLOCK_DOCUMENTS) squared numbers.
-BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1_000_000, 1000
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 2_000_000, 8000
+# Numbers in a matrix of the comparison of a block, and the part of its sets from which on a shingle counts as common.
+CELLS, COMMON_SHARE = 1 << 22, 64
 # All blocks of a cluster share about one node for this many of a block.
 NODES_PER_SHARED = 16
 CHUNK_BYTES = 1 << 21
@@ -89,17 +90,18 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
     return rows.T
 
 
-def stars(linked: np.ndarray) -> list[tuple[int, int]]:
-    """For every component of a symmetric matrix, links from its first node to the others."""
-    free, found = np.ones(len(linked), bool), []
-    for first in range(len(linked)):
+def stars(linked: np.ndarray, size: int) -> list[tuple[int, int]]:
+    """For every component of a symmetric matrix, links from its first node to the others. The ``size`` columns are packed in bits."""
+    free, found = np.ones(size, bool), []
+    neighbours = lambda nodes: np.unpackbits(np.bitwise_or.reduce(linked[nodes], 0), count=size).view(bool)
+    for first in range(size):
         if not free[first]:
             continue
         free[first] = False
-        reached = front = linked[first] & free
+        reached = front = neighbours([first]) & free
         while front.any():
             free &= ~front
-            front = linked[front].any(0) & free
+            front = neighbours(front) & free
             reached = reached | front
         found += [(first, k) for k in np.flatnonzero(reached).tolist()]
     return found
@@ -151,7 +153,7 @@ def candidate_links(nodes: DataFrame, least_similarity: float) -> DataFrame:
                 for a, b in zip(offsets, offsets[1:]):
                     part = table[a:b]
                     alike = np.stack([(part == row).mean(1) >= least_similarity for row in part])
-                    pairs += [(names[a + x], names[a + y]) for x, y in stars(alike)]
+                    pairs += [(names[a + x], names[a + y]) for x, y in stars(np.packbits(alike, 1), len(part))]
             yield _edges(list(set(pairs)))
 
     paths = nodes.select("node", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "sketch")
@@ -186,22 +188,36 @@ def candidate_links(nodes: DataFrame, least_similarity: float) -> DataFrame:
     return edges
 
 
-def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
-    """The number of shingles that each two sets share."""
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets share ``percent`` of their union with which others, in packed bits.
+
+    A few rows at a time. Shingles in many sets are counted by a matrix product, the others set by set.
+    """
+    size, counts = len(sets), np.fromiter(map(len, sets), np.int64, len(sets))
     _, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = seen[column] > 1
-    owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
+    owner, common = np.repeat(np.arange(size), counts), seen > max(16, size // COMMON_SHARE)
+    places = np.cumsum(common) - 1
+    frequent, rare = common[column], (seen[column] > 1) & ~common[column]
+    frequent_owner, frequent_column = owner[frequent], places[column[frequent]]
+    owner, column = owner[rare], column[rare]
     order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    width = max(1, (1 << 23) // len(sets))
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
-        a, b = np.searchsorted(column, [start, start + width])
-        has = np.zeros((len(sets), width), np.float32)
-        has[owner[a:b], column[a:b] - start] = 1
-        common += has @ has.T
-    return common
+    sharing, start = owner[order], np.cumsum(np.r_[0, np.where(common, 0, np.where(seen > 1, seen, 0))])
+    linked, height = [], max(1, CELLS // size)
+    width = max(1, CELLS // size)
+    for first in range(0, size, height):
+        last = min(size, first + height)
+        a, b = np.searchsorted(owner, [first, last])
+        # Every other owner of each rare shingle of these rows.
+        each = seen[column[a:b]]
+        others = sharing[np.repeat(start[column[a:b]] - np.r_[0, np.cumsum(each)[:-1]], each) + np.arange(each.sum())] if b > a else np.zeros(0, np.int64)
+        shared = np.bincount(np.repeat(owner[a:b] - first, each) * size + others, minlength=(last - first) * size).reshape(-1, size).astype(np.float32)
+        for left in range(0, int(common.sum()), width):
+            inside = (frequent_column >= left) & (frequent_column < left + width)
+            has = np.zeros((size, width), np.float32)
+            has[frequent_owner[inside], frequent_column[inside] - left] = 1
+            shared += has[first:last] @ has.T
+        linked.append(np.packbits((100 + percent) * shared.astype(np.float64) >= percent * np.add.outer(counts[first:last], counts), 1))
+    return np.concatenate(linked)
 
 
 def _blocks() -> Column:
@@ -272,10 +288,7 @@ def settled(docs: DataFrame, placed: DataFrame, size: int, percent: int) -> Data
                 if len(named) < 2:
                     continue
                 names, sets = zip(*sorted(named.items()))
-                common = common_shingles(list(sets))
-                counts = np.fromiter(map(len, sets), np.float64, len(sets))
-                alike = 100 * common >= percent * (np.add.outer(counts, counts) - common)
-                pairs += [(names[x], names[y]) for x, y in stars(alike)]
+                pairs += [(names[x], names[y]) for x, y in stars(similar_sets(list(sets), percent), len(sets))]
             yield _edges(pairs)
 
     return groups.mapInArrow(settle, "a long, b long")
