@@ -218,7 +218,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS):
         self.vocabulary, self.chunk_chars = vocabulary, chunk_chars
         self.special = re.compile("(" + "|".join(map(re.escape, vocabulary.special)) + ")") if vocabulary.special else None
-        self.known: dict[int, tuple[int, ...]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
         self.powers = self.inverses = np.ones(1, np.uint64)
 
     def _segments(self, text: str) -> Iterator[str | int]:
@@ -299,6 +299,14 @@ class Encoder:
             grow = lambda base: np.cumprod(np.r_[np.uint64(1), np.full(size - 1, base, np.uint64)], dtype=np.uint64)
             self.powers, self.inverses = grow(HASH_BASE), grow(inverse)
 
+    @staticmethod
+    def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each value among the distinct ones, and where each of these comes first."""
+        number, distinct = pd.factorize(values)
+        first = np.empty(len(distinct), np.int64)
+        first[number[::-1]] = np.arange(len(number))[::-1]
+        return number, first
+
     def _encode_segments(self, parts: list[str]) -> list[np.ndarray]:
         text = "".join(parts)
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -309,18 +317,19 @@ class Encoder:
         sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum((codes + np.uint64(1)) * self.powers[: len(codes)], out=sums[1:])
         hashes = (sums[ends] - sums[starts]) * self.inverses[starts]
-        word, distinct = pd.factorize(hashes)
+        word, sample = self._distinct(hashes)
+        # Words with equal hashes must be equal in every character.
+        lengths = ends - starts
+        like = sample[word]
+        if (lengths != lengths[like]).any() or (codes != codes[np.arange(len(codes)) + np.repeat(starts[like] - starts, lengths)]).any():
+            word, sample = self._distinct(np.array([text[a:b] for a, b in zip(starts.tolist(), ends.tolist())], object))
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        sample = np.empty(len(distinct), np.int64)
-        sample[word[::-1]] = np.arange(len(word))[::-1]
-        keys = distinct.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
+        words = [text[a:b] for a, b in zip(starts[sample].tolist(), ends[sample].tolist())]
+        new = [w for w in words if w not in self.known]
         if new:
-            at = sample[new]
-            words = [text[a:b].encode("utf-8", "surrogatepass") for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-            self.known.update(zip([keys[i] for i in new], self.vocabulary.encode_words(words)))
-        tokens = [self.known[key] for key in keys]
+            self.known.update(zip(new, self.vocabulary.encode_words([w.encode("utf-8", "surrogatepass") for w in new])))
+        tokens = [self.known[w] for w in words]
         sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
         flat = np.fromiter(chain.from_iterable(tokens), np.int32, int(sizes.sum()))
         offsets = np.cumsum(sizes) - sizes
