@@ -21,8 +21,8 @@ from barlake.llm.columns import let
 from barlake.llm.tables import corpus_table
 
 ROUNDS = 8
-DIGITS, HEX = "0123456789", "0123456789abcdef"
-LOWER = "abcdefghijklmnopqrstuvwxyz"
+DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+LONG_MONTHS = [1, 3, 5, 7, 8, 10, 12]
 FIRST_DATE, DATE_CELLS = "1800-01-01", (189, 773)  # 189 * 773 days are the 400 years of a calendar cycle
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
@@ -69,10 +69,13 @@ def permute(values: Column, sizes: Column, tweak: str, key: str, undo: bool = Fa
 
 
 def _symbols(value: Column, tweak: str, key: str, undo: bool) -> Column:
-    """Permute the letters and digits of a value, each within its own alphabet."""
-    hexadecimal = value.rlike("^(?=.*[a-f])(?=.*[0-9])[0-9a-f]{16,}$")
-    alphabet = lambda c: (F.when(hexadecimal, F.lit(HEX)).when(c.rlike("[0-9]"), F.lit(DIGITS)).when(c.rlike("[a-z]"), F.lit(LOWER))
-                          .when(c.rlike("[A-Z]"), F.lit(LOWER.upper())).otherwise(c))
+    """Permute the letters and digits of a value, each within its own alphabet.
+
+    In long secrets of small letters and digits, a to f is an alphabet of its own, so hexadecimal ones stay so.
+    """
+    secret = value.rlike("^[0-9a-z]{16,}$")
+    alphabet = lambda c: (F.when(c.rlike("[0-9]"), F.lit(DIGITS)).when(secret & c.rlike("[a-f]"), F.lit(LOWER[:6])).when(secret & c.rlike("[g-z]"), F.lit(LOWER[6:]))
+                          .when(c.rlike("[a-z]"), F.lit(LOWER)).when(c.rlike("[A-Z]"), F.lit(LOWER.upper())).otherwise(c))
     characters = F.filter(F.split(value, ""), lambda c: c != "")
 
     def mapped(pairs: Column) -> Column:
@@ -102,6 +105,27 @@ def _date(value: Column, layout: str, key: str, undo: bool) -> Column:
     return let(day, lambda d: F.when(d.between(0, DATE_CELLS[0] * DATE_CELLS[1] - 1), moved(d)))
 
 
+def _american_date(value: Column, key: str, undo: bool) -> Column:
+    """A date with the month first that can't be read with the day first; NULL if it is none.
+
+    Its day is above 12, and the pseudonym's must be too. Days up to 28 are in every month; later ones stay in
+    months, and 29 February in years, that have them.
+    """
+    month, day, year = (F.substring(value, *at).cast("int") for at in ((1, 2), (4, 2), (7, 4)))
+    numbers = lambda values: F.array(*map(F.lit, values))
+    leap = [y for y in range(1800, 2200) if y % 4 == 0 and (y % 100 or y % 400 == 0)]
+    long = month.isin(LONG_MONTHS)
+    months = F.when(day <= 28, numbers(range(1, 13))).when(long, numbers(LONG_MONTHS)).when(month == 2, numbers([2])).otherwise(numbers([4, 6, 9, 11]))
+    years = F.when((month == 2) & (day == 29), numbers(leap)).otherwise(F.sequence(F.lit(1800), F.lit(2199)))
+    first = F.when(day <= 28, 13).otherwise(29)
+    days = F.when(day <= 28, 16).when(long, 3).when(month == 2, 1).otherwise(2)
+    cells = F.array(*((F.array_position(those, one) - 1).cast("int") for those, one in ((years, year), (months, month))), day - first)
+    new = permute(cells, F.array(F.size(years), F.size(months), days), "american date", key, undo)
+    valid = F.try_to_timestamp(value, F.lit("MM/dd/yyyy")).isNotNull() & (day > 12) & year.between(1800, 2199)
+    return F.when(valid, let(new, lambda c: F.format_string(
+        "%02d/%02d/%04d", F.get(months, F.get(c, 1)), first + F.get(c, 2), F.get(years, F.get(c, 0)))))
+
+
 def luhn_sum(digits: Column) -> Column:
     """The weighted digit sum of a card number; a multiple of 10 if it is valid."""
     weighted = F.transform(F.reverse(F.filter(F.split(digits, ""), lambda c: c != "")).cast("array<int>"), lambda d, i: F.when(
@@ -126,7 +150,7 @@ def pseudonym(value: Column, key: str, undo: bool = False) -> Column:
     return F.coalesce(
         F.when(whole("ip"), _octets(value, key, undo))
         .when(value.rlike(r"^\d{4}-\d{2}-\d{2}$"), _date(value, "yyyy-MM-dd", key, undo))
-        .when(value.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.coalesce(_date(value, "dd/MM/yyyy", key, undo), _date(value, "MM/dd/yyyy", key, undo)))
+        .when(value.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.coalesce(_date(value, "dd/MM/yyyy", key, undo), _american_date(value, key, undo)))
         .when(whole("card"), _card(value, key, undo))
         .otherwise(F.concat(start, let(middle, lambda m: _symbols(m, "symbols", key, undo)), end)), value)
 
