@@ -31,13 +31,13 @@ SMOOTHING = 0.5
 
 
 def observe(line: str, after_blank: bool) -> tuple[tuple[str, ...], int]:
-    """The features of a line, and where its text starts after the marker."""
+    """The features of a line, and where its text starts after the marker. An unknown name may be the text's own, so it stays."""
     marker = MARKER.match(line)
     speaker = "none" if not marker else "dash" if marker[2] else SPEAKERS.get(marker[1].lower(), "name")
     text = line[marker.end() :] if marker else line
     length = "blank" if not text.strip() else "short" if len(text) < 80 else "long"
     return (f"marker={speaker}", f"length={length}", f"question={text.rstrip().endswith('?')}", f"after_blank={after_blank}"), (
-        marker.end() if marker else 0)
+        0 if speaker in ("none", "name") else marker.end())
 
 
 def observations(text: str) -> list[tuple[tuple[str, ...], int]]:
