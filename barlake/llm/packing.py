@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.bpe import Vocabulary, slices, vocabulary_path, worker_encoder
-from barlake.llm.tables import corpus_table, materialise
+from barlake.llm.tables import corpus_table, materialise, written
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
@@ -110,7 +110,13 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKE
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_pack: int = PIECES_PER_PACK) -> DataFrame:
-    """``pieces`` (any columns, ``length`` among them) with ``sequence_id`` and ``offset``."""
+    """``pieces`` (any columns, ``length`` among them) with ``sequence_id`` and ``offset``.
+
+    Their ``ids``, if any, stay aside while the others are placed, so a task's memory holds no tokens.
+    """
+    if "ids" in pieces.columns:
+        whole = written(pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
+        return pack(whole.drop("ids"), capacity, pieces_per_pack).join(whole.select("_piece", "ids"), "_piece").drop("_piece")
     pieces = materialise(pieces)
     packs = max(1, math.ceil(pieces.count() / pieces_per_pack))
     columns = pieces.columns
@@ -121,14 +127,13 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_pack: in
             return
         # At most about pieces_per_pack rows; the full order makes a repeated task give the same result.
         rows = pd.concat(frames, ignore_index=True)
-        order = [c for c in columns if c not in ("length", "ids")]
+        order = [c for c in columns if c != "length"]
         rows = rows.sort_values(["length", *order], ascending=[False, *[True] * len(order)], kind="stable")
         placed = np.array(list(best_fit_decreasing(rows["length"].tolist(), capacity)), np.int64).reshape(-1, 2)
         yield rows.assign(sequence_id=placed[:, 0] + (TaskContext.get().partitionId() << 32), offset=placed[:, 1])
 
-    spread = [F.col(c) for c in columns if c != "ids"]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return pieces.repartition(packs, *spread).mapInPandas(fill, f"{schema}, sequence_id long, offset long")
+    return pieces.repartition(packs, *columns).mapInPandas(fill, f"{schema}, sequence_id long, offset long")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -137,9 +142,9 @@ def sequences(packed: DataFrame) -> DataFrame:
         "sequence_id", F.flatten("parts.ids").alias("ids"))
 
 
-def packed_pieces(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Every piece of ``docs`` with its sequence and place."""
-    return pack(token_pieces(docs, vocabulary or vocabulary_path()))
+def packed_pieces(docs: DataFrame, vocabulary: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Every piece of ``docs`` with its sequence and place, and its token ``ids`` on request."""
+    return pack(token_pieces(docs, vocabulary or vocabulary_path(), with_ids=with_ids))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
