@@ -48,8 +48,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document's pieces and their places in training sequences."""
-    return packing.packed_pieces(docs)
+    """Every document's pieces with their token ids and places in training sequences."""
+    return packing.packed_pieces(docs, with_ids=True)
 
 
 STAGES = [
