@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.tables import materialise
+from barlake.llm.tables import free_shuffles, materialise
 
 
 def _star(edges: DataFrame, both_ways: bool) -> DataFrame:
@@ -32,6 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = state(edges)
     while before[0]:
         edges = materialise(_star(_star(edges, both_ways=True), both_ways=False))
+        free_shuffles(edges.sparkSession)
         after = state(edges)
         if after == before:
             break

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from barlake.llm.components import connected_components
 from barlake.llm.hashing import BASE, Fingerprints
-from barlake.llm.tables import corpus_table, materialise
+from barlake.llm.tables import corpus_table, free_shuffles, materialise
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -162,6 +162,7 @@ def candidate_links(nodes: DataFrame, least_similarity: float) -> DataFrame:
     for level in range(1, LEVELS + 1):
         sizes = paths.groupBy("path").agg(F.count("*").alias("members"), F.min("node").alias("least")).where("members > 1")
         met = materialise(paths.join(sizes, "path"))
+        free_shuffles(nodes.sparkSession)
         small = met.where(F.col("members") <= SMALL_BRANCH).select("path", "node").join(nodes.select("node", "sketch"), "node")
         # At most SMALL_BRANCH nodes a row.
         links.append(small.groupBy("path").agg(F.collect_list(F.struct("node", "sketch")).alias("members"))

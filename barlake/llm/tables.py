@@ -22,20 +22,26 @@ def materialise(table: DataFrame) -> DataFrame:
     return table.checkpoint(eager=True)
 
 
-def written(table: DataFrame, job: str) -> DataFrame:
-    """``table`` as a Parquet table in the shared folder: smaller than a checkpoint where rows are many.
+def free_shuffles(spark: SparkSession, pause: float = 0.2) -> None:
+    """Let Spark delete the shuffle files of tables that nothing refers to any more.
 
-    Spark deletes the shuffle files behind it once the driver's garbage is collected, which a driver with
-    much memory may put off until the disks are full.
+    It does so once the driver's garbage is collected, which a driver with much memory may put off until the
+    disks are full.
     """
+    for _ in range(2):  # Java lets go of its side a moment after Python
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(pause)
+
+
+def written(table: DataFrame, job: str) -> DataFrame:
+    """``table`` as a Parquet table in the shared folder: smaller than a checkpoint where rows are many, and without
+    the shuffle files behind it."""
     spark, path = table.sparkSession, run_folder(table.sparkSession, job)
     schema = table.schema
     table.write.parquet(path)
     del table
-    for _ in range(2):  # Java lets go of its side a moment after Python
-        gc.collect()
-        spark.sparkContext._jvm.System.gc()
-        time.sleep(1)
+    free_shuffles(spark, pause=1)
     return spark.read.schema(schema).parquet(path)
 
 
