@@ -31,6 +31,19 @@ def with_volume_baseline(bars: DataFrame, order: tuple[str, ...] = ("time", "id"
             .withColumn("surge", surge_flag(F.col("volume"), F.col("baseline"), factor)))
 
 
+def returns_after_surges(bars: DataFrame, horizons: int = 5) -> DataFrame:
+    """Mean return from a bar's close to the close 1 to ``horizons`` bars later, after surges and after ordinary bars.
+
+    ``bars`` have ``close`` and ``surge``. Pairs in which a close isn't a finite number above 0 are left out.
+    """
+    order = Window.partitionBy("symbol").orderBy("time", "id")
+    later = F.array(*(F.struct(F.lit(h).alias("horizon"), F.lead("close", h).over(order).alias("later")) for h in range(1, horizons + 1)))
+    pairs = bars.select("surge", "close", later.alias("pairs")).select("surge", "close", F.inline("pairs"))
+    usable = lambda price: (F.col(price) > 0) & (F.col(price) < float("inf"))
+    return pairs.where(usable("close") & usable("later")).groupBy("surge", "horizon").agg(
+        F.count("*").alias("pairs"), F.count_if(F.col("later") > F.col("close")).alias("risen"), F.avg(F.col("later") / F.col("close") - 1).alias("mean_return"))
+
+
 def _ewma_frame(alpha: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["time", "id"], kind="stable")

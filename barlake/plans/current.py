@@ -23,6 +23,12 @@ def volume_surge(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence.with_volume_baseline(bars)
 
 
+def returns_after_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price returns over the five bars after a volume surge, against those after ordinary bars."""
+    bars = current_bars(spark, data_dir).select("symbol", "id", "time", "volume", "close")
+    return sequence.returns_after_surges(sequence.with_volume_baseline(bars))
+
+
 def surge_screen_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols whose most recent bar (greatest time, then id) is a volume surge."""
     flagged = volume_surge(spark, data_dir)

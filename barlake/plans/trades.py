@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.operators import approx, resample, sequence
+from barlake.operators import approx, order_flow, resample, sequence
 from barlake.operators.publish import bar_messages
 from barlake.plans.common import table
 from barlake.session import run_folder
@@ -86,6 +86,11 @@ def trades_bars_surge(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("symbol", "id", "volume", "baseline", "surge")
 
 
+def daily_order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's daily volume split into buyer- and seller-initiated."""
+    return order_flow.daily_order_flow(table(spark, data_dir, "trades"))
+
+
 def dedup_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per exchange trade number; re-deliveries removed."""
     return resample.unique_trades(table(spark, data_dir, "trades"))
