@@ -7,7 +7,7 @@ of both, so a long series is summed up in parts wherever its bars lie, and only
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SUMMARY = ("STRUCT<bars: BIGINT, first: DOUBLE, last: DOUBLE, high: DOUBLE, low: DOUBLE, fall: DOUBLE, "
@@ -40,6 +40,11 @@ def summary(stretches: Column) -> Column:
     return F.reduce(stretches, nothing, merged)
 
 
+def usable_close(bars: DataFrame) -> DataFrame:
+    """The bars whose close is a finite number above 0."""
+    return bars.where((F.col("close") > 0) & (F.col("close") < float("inf")))
+
+
 def price_performance(bars: DataFrame) -> DataFrame:
     """Per symbol: ``bars``, ``first_close``, ``last_close``, ``total_return``, ``volatility`` (sample standard deviation
     of the returns from bar to bar, NULL for fewer than two) and ``max_drawdown``.
@@ -48,11 +53,10 @@ def price_performance(bars: DataFrame) -> DataFrame:
     is summed up by itself, then the years.
     """
     close = F.col("close")
-    usable = bars.where((close > 0) & (close < float("inf")))
     one = F.struct(F.lit(1).alias("bars"), *(close.alias(name) for name in ("first", "last", "high", "low")),
                    *(F.lit(0).alias(name) for name in ("fall", "returns", "mean", "squares"))).cast(SUMMARY)
     # A symbol has one bar a trading day, so a year is a short list.
-    years = (usable.groupBy("symbol", F.year("time").alias("year"))
+    years = (usable_close(bars).groupBy("symbol", F.year("time").alias("year"))
              .agg(F.array_sort(F.collect_list(F.struct("time", "id", one.alias("summary")))).alias("days"))
              .select("symbol", "year", summary(F.col("days.summary")).alias("summary")))
     whole = years.groupBy("symbol").agg(F.array_sort(F.collect_list(F.struct("year", "summary"))).alias("years")).select(
@@ -62,3 +66,19 @@ def price_performance(bars: DataFrame) -> DataFrame:
         (F.col("s.last") / F.col("s.first") - 1).alias("total_return"),
         F.when(F.col("s.returns") > 1, F.sqrt(F.col("s.squares") / (F.col("s.returns") - 1))).alias("volatility"),
         F.col("s.fall").alias("max_drawdown"))
+
+
+def price_index(bars: DataFrame, group: str, start: float = 100.0) -> DataFrame:
+    """An equally weighted price index of each ``group`` of symbols: ``members`` and ``index_level`` for each ``id`` with bars.
+
+    The level is ``start`` on a group's first id and then moves by the mean return of its members, each from its own
+    previous bar. A symbol's first bar has no return, so symbols join and leave without a jump. Bars without a finite
+    close above 0 are skipped. NULL is a group of its own.
+    """
+    previous = F.lag("close").over(Window.partitionBy("symbol").orderBy("id"))
+    returns = usable_close(bars).select(group, "id", (F.col("close") / previous - 1).alias("change"))
+    # One row a group and day from here on.
+    days = returns.groupBy(group, "id").agg(F.count("*").alias("members"), F.avg("change").alias("change"))
+    so_far = Window.partitionBy(group).orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    growth = F.product(F.coalesce(1 + F.col("change"), F.lit(1.0))).over(so_far)
+    return days.select(group, "id", "members", (start * growth).alias("index_level"))

@@ -110,6 +110,12 @@ def price_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.price_performance(merge_history_with_stream(spark, data_dir))
 
 
+def sector_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily price index per sector over history and live bars together, equally weighted."""
+    bars = merge_history_with_stream(spark, data_dir).select("symbol", "id", "close")
+    return performance.price_index(_with_listing(bars, spark, data_dir, "sector"), "sector")
+
+
 def history_stream_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days that both the landed history and the topic carry, with each field on which they disagree."""
     return hist.overlap_mismatches(table(spark, data_dir, "bar_history"), current_bars(spark, data_dir))

@@ -114,6 +114,11 @@ class KeyedTable:
         touched = [row[0] for row in placed.select(PART).distinct().collect()]
         return placed.sparkSession.read.schema(schema).parquet(self.path).where(F.col(PART).isin(touched))
 
+    def neighbours(self, rows: DataFrame, schema: str) -> DataFrame:
+        """The table's rows in the partitions that ``rows`` fall into; ``schema`` gives the columns."""
+        spark = rows.sparkSession
+        return self._stored(self._placed(rows), schema).drop(PART) if path_exists(spark, self.path) else spark.createDataFrame([], schema)
+
     def matching(self, rows: DataFrame, schema: str) -> DataFrame:
         """The table's rows with the keys of ``rows``; ``schema`` gives the columns."""
         spark, keys = rows.sparkSession, self._placed(rows.select(*self.keys).distinct())
@@ -161,15 +166,16 @@ class SummedTable(KeyedTable):
 class BatchFolder:
     """Rows that each micro-batch adds for good: a folder for every batch, written once however often the batch reruns."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, partition_by: Sequence[str] = ()):
         self.path = path.rstrip("/")
+        self.partition_by = list(partition_by)
 
     def write_once(self, spark: SparkSession, batch_id: int, make: Callable[[], DataFrame]) -> DataFrame:
         """The rows of this batch, made only if it has not written them before."""
         query = spark.sparkContext.getLocalProperty(QUERY_ID) or ""
         folder = f"{self.path}/batch={query}_{batch_id}"
         if not path_exists(spark, f"{folder}/_SUCCESS"):
-            make().write.mode("overwrite").parquet(folder)
+            make().write.mode("overwrite").partitionBy(*self.partition_by).parquet(folder)
         return spark.read.parquet(folder)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:

@@ -57,12 +57,11 @@ def bar_table(path: str) -> KeyedTable:
     """A result table keyed on (symbol, id), newest message wins, partitioned by the bar's
     month (the first six characters of the id) and a bucket of its symbol, so a batch
     rewrites only its own symbols' share of the months it touches."""
-    return KeyedTable(path, ("symbol", "id"), BAR_ORDER,
-                      partition=lambda: F.concat_ws("-", F.substring("id", 1, 6), symbol_bucket()))
+    return KeyedTable(path, ("symbol", "id"), BAR_ORDER, partition=bar_partition)
 
 
-def symbol_bucket() -> Column:
-    return F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_BUCKETS)).cast("string")
+def bar_partition() -> Column:
+    return F.concat_ws("-", F.substring("id", 1, 6), F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_BUCKETS)).cast("string"))
 
 
 def _with_order(bars: DataFrame, *cols) -> DataFrame:
@@ -211,13 +210,16 @@ class SurgeTable:
 
     Each batch is upserted into a table of current bars in message order. Then the
     baselines of the symbols it touched are computed again over all their bars, with the
-    batch operator, and upserted. A late bar, a correction or an old message that arrives
-    last therefore leaves what a batch run over the whole topic would give.
+    batch operator, and those that changed are upserted. A late bar, a correction or an old
+    message that arrives last therefore leaves what a batch run over the whole topic would
+    give, while a batch of new bars rewrites only the latest month.
     """
 
+    FLAGS = "symbol string, id string, time timestamp, volume long, baseline double, surge boolean"
+
     def __init__(self, path: str, lookback: int = BASELINE_BARS, factor: float = SURGE_FACTOR):
         self.bars = bar_table(f"{path}/bars")
-        self.flags = KeyedTable(f"{path}/flags", ("symbol", "id"), partition=lambda: symbol_bucket())
+        self.flags = KeyedTable(f"{path}/flags", ("symbol", "id"), partition=bar_partition)
         self.lookback, self.factor = lookback, factor
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
@@ -227,14 +229,14 @@ class SurgeTable:
                 return
             self.bars.upsert(batch, batch_id)
             current = self.bars.read(batch.sparkSession).select("symbol", "id", "time", "volume")
-            touched = current.join(batch.select("symbol").distinct(), "symbol", "left_semi")
-            self.flags.upsert(with_volume_baseline(touched, lookback=self.lookback, factor=self.factor), batch_id)
+            symbols = batch.select("symbol").distinct()
+            flags = with_volume_baseline(current.join(symbols, "symbol", "left_semi"), lookback=self.lookback, factor=self.factor)
+            self.flags.upsert(flags.subtract(self.read(batch.sparkSession).join(symbols, "symbol", "left_semi")), batch_id)
         finally:
             batch.unpersist()
 
-    def read(self, spark: SparkSession, schema: str = "symbol string, id string, time timestamp, volume long, "
-                                                      "baseline double, surge boolean") -> DataFrame:
-        return self.flags.read(spark, schema)
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.flags.read(spark, self.FLAGS)
 
 
 def volume_stream(decoded: DataFrame) -> DataFrame:
