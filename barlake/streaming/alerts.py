@@ -10,11 +10,15 @@ table holds complete values for its keys, so a rerun of a batch repeats nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.bar_math import surge_flag
 from barlake.functions.codec import date_key
+from barlake.operators.resample import month_start
 from barlake.operators.sequence import BASELINE_BARS, with_volume_baseline
 from barlake.schema import TRADES
 from barlake.session import run_folder, use_utc
@@ -23,7 +27,7 @@ from barlake.sources.topic import landed_table_stream
 from barlake.streaming import jobs
 
 TOTAL = "decimal(38, 0)"
-TRADE = "trade_id bigint, symbol string, ts timestamp, qty bigint, day date"
+TRADE = "trade_id bigint, symbol string, ts timestamp, qty bigint, month date"
 MINUTE = f"symbol string, minute timestamp, total {TOTAL}, peak {TOTAL}"
 DAY = f"symbol string, id string, time timestamp, volume bigint, peak {TOTAL}"
 ALERT = "symbol string, id string, alerted_at timestamp, volume_so_far bigint, baseline double"
@@ -38,17 +42,19 @@ class IntradayAlerts:
     """One row for each symbol and day whose running volume has reached its threshold."""
 
     def __init__(self, folder: str):
-        self.trades = BatchFolder(f"{folder}/trades", ("day",))
-        self.minutes = KeyedTable(f"{folder}/minutes", ("symbol", "minute"), partition=lambda: date_key(F.col("minute")))
+        self.trades = BatchFolder(f"{folder}/trades", ("month",))
+        self.minutes = KeyedTable(f"{folder}/minutes", ("symbol", "minute"), partition=lambda: date_key(F.date_trunc("week", "minute")))
         self.days = KeyedTable(f"{folder}/days", ("symbol", "id"), partition=jobs.bar_partition)
         self.alerts = KeyedTable(f"{folder}/alerts", ("symbol", "id"), partition=jobs.bar_partition)
 
     def _running(self, minutes: DataFrame) -> DataFrame:
         """The unique trades of ``minutes``, each with the volume of its minute so far."""
         spark = minutes.sparkSession
-        # One row for each day of the calendar that a batch touches.
-        days = [r.day for r in minutes.select(F.to_date("minute").alias("day")).distinct().collect()]
-        stored = self.trades.read(spark, TRADE).where(F.col("day").isin(days)).drop("day").withColumn("minute", F.date_trunc("minute", "ts"))
+        # One row for each month that a batch touches. The times let the scan skip the files of other batches.
+        months = minutes.groupBy(month_start(F.col("minute")).alias("month")).agg(F.unix_seconds(F.min("minute")).alias("first"), F.unix_seconds(F.max("minute")).alias("last")).collect()
+        inside = [(F.col("month") == m.month) & F.col("ts").between(F.timestamp_seconds(F.lit(m.first)), F.timestamp_seconds(F.lit(m.last + 60))) for m in months]
+        stored = (self.trades.read(spark, TRADE).where(reduce(or_, inside, F.lit(False))).drop("month")
+                  .withColumn("minute", F.date_trunc("minute", "ts")))
         so_far = Window.partitionBy("symbol", "minute").orderBy("ts", "trade_id").rowsBetween(Window.unboundedPreceding, 0)
         return (stored.join(minutes, ["symbol", "minute"], "left_semi").distinct()
                 .withColumn("running", F.sum(F.col("qty").cast(TOTAL)).over(so_far).cast(TOTAL)))
@@ -62,7 +68,7 @@ class IntradayAlerts:
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a micro-batch of trades."""
-        priced = batch.where("price is not null").select("trade_id", "symbol", "ts", "qty", F.to_date("ts").alias("day")).persist()
+        priced = batch.where("price is not null").select("trade_id", "symbol", "ts", "qty", month_start(F.col("ts")).alias("month")).persist()
         try:
             if not priced.isEmpty():
                 self._take_in(priced, batch_id)
@@ -71,7 +77,7 @@ class IntradayAlerts:
 
     def _take_in(self, priced: DataFrame, batch_id: int) -> None:
         spark = priced.sparkSession
-        self.trades.write_once(spark, batch_id, lambda: priced.hint("rebalance", "day"))
+        self.trades.write_once(spark, batch_id, lambda: priced.hint("rebalance", "month"))
         minutes = priced.select("symbol", F.date_trunc("minute", "ts").alias("minute")).distinct()
         self.minutes.upsert(self._running(minutes).groupBy("symbol", "minute").agg(
             F.sum(F.col("qty").cast(TOTAL)).cast(TOTAL).alias("total"), F.max("running").alias("peak")), batch_id)
