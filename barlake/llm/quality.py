@@ -6,13 +6,14 @@ length does not matter. One fixed threshold decides every document the same way.
 two neighbouring words, each reduced to its last three characters: endings, punctuation and case tell
 prose from junk and are shared by words never seen before.
 
-A mean over all n-grams does not show a few insults in normal prose, so a second rule counts whole words.
-Words far more frequent in documents labelled toxic than in the other labelled ones are learned, and a
-document fails if they make up too large a share of its words.
+That mean does not show a few insults in normal prose, so a second ratio of the same kind compares documents
+labelled toxic with those labelled clean, over hashed whole words. Only strong evidence counts there: a word
+whose ratio is weak weighs nothing, so ordinary words neither hide insults nor add up to a verdict. A document
+fails if its mean weight for a word is too high.
 
 The corpus counts cover every document. The trusted side is a sample of up to ``TRUSTED_DOCUMENTS``
-labelled documents, and toxic words come from as many of each kind. Without trusted documents every score
-is 0; without toxic ones no word is toxic. Null and empty texts have no words,
+labelled documents, and the toxic and clean sides have as many at most. Without trusted documents every score
+is 0; without toxic ones no word has a weight. Long texts are judged whole. Null and empty texts have no words,
 all statistics 0, and fail the rules. Repeated rows are judged one by one; an empty table gives an empty result.
 """
 
@@ -20,7 +21,6 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +34,11 @@ MAX_REPEATED_PERCENT = 50
 BUCKETS = 1 << 14
 TRUSTED_DOCUMENTS = 10_000
 MIN_SCORE = -0.25
-# A toxic word is in at least this many toxic documents, and this many times as often there as in clean ones.
+TOXIC_BUCKETS = 1 << 20
+# A word has a weight if at least this many toxic documents hold it, this many times as often as clean ones do.
 TOXIC_DOCUMENTS, TOXIC_RATIO = 5, 20
-MAX_TOXIC_PERCENT = 1
+# The least weight for one word in a hundred.
+MAX_TOXICITY = math.log(TOXIC_RATIO) / 100
 # ASCII characters that are neither letters nor apostrophes.
 BETWEEN_PLAIN_WORDS = r"[\x00-\x26\x28-\x40\x5B-\x60\x7B-\x7F]+"
 # Positions take the low bits of a packed (hash, position); a text may have 2^27 words.
@@ -110,20 +112,26 @@ def plain_words(text: Column) -> Column:
     return F.split(F.lower(F.coalesce(text, F.lit(""))), BETWEEN_PLAIN_WORDS, -1)
 
 
-def fit_toxic_words(docs: DataFrame, labels: DataFrame) -> list[str]:
-    """The words that tell documents labelled toxic from those labelled clean."""
+def word_buckets(text: Column) -> Column:
+    """The hashed plain words of a text, one entry each time."""
+    return F.transform(F.array_remove(plain_words(text), ""), lambda w: F.xxhash64(w).bitwiseAND(F.lit(TOXIC_BUCKETS - 1)).cast("int"))
+
+
+def fit_toxic_ratios(docs: DataFrame, labels: DataFrame) -> dict[int, float]:
+    """log(toxic / clean) of the buckets of words that tell the two apart, by the documents that hold them."""
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = lambda toxic: known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
     sampled = sample(1).unionByName(sample(0))
     sizes = {r.toxic: r["count"] for r in sampled.groupBy("toxic").count().collect()}
     if not sizes.get(1):
-        return []
+        return {}
     # At most 2 * TRUSTED_DOCUMENTS ids.
     counts = (docs.select("doc_id", "text").join(F.broadcast(sampled), "doc_id")
-              .select("toxic", F.explode(F.array_distinct(plain_words(F.col("text")))).alias("word"))
-              .where("word != ''").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
-    telling = (F.col("toxic") + 0.5) / (sizes[1] + 1) >= TOXIC_RATIO * (F.col("clean") + 0.5) / (sizes.get(0, 0) + 1)
-    return sorted(r.word for r in counts.where((F.col("toxic") >= TOXIC_DOCUMENTS) & telling).select("word").collect())
+              .select("toxic", F.explode(F.array_distinct(word_buckets(F.col("text")))).alias("bucket"))
+              .groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
+    ratio = (F.col("toxic") + 0.5) / (sizes[1] + 1) * (sizes.get(0, 0) + 1) / (F.col("clean") + 0.5)
+    telling = counts.where((F.col("toxic") >= TOXIC_DOCUMENTS) & (ratio >= TOXIC_RATIO)).select("bucket", F.log(ratio).alias("ratio"))
+    return {r.bucket: r.ratio for r in telling.orderBy("bucket").collect()}
 
 
 def score(found: Column, log_ratios: list[float]) -> Column:
@@ -133,32 +141,39 @@ def score(found: Column, log_ratios: list[float]) -> Column:
         F.aggregate(buckets, F.lit(0.0), lambda total, b: total + F.get(table, b)), F.size(buckets)), F.lit(0.0)))
 
 
-def judgement(text: Column, log_ratios: list[float], toxic_words: Sequence[str] = ()) -> Column:
-    """A struct of the statistics of a text, its score and the verdict ``kept``."""
-    n_toxic = F.size(F.filter(plain_words(text), lambda w: w.isin(*toxic_words))) if toxic_words else F.lit(0)
+def toxicity(text: Column, ratios: dict[int, float]) -> Column:
+    """Mean weight of the words of a text, from the ``ratios`` of their buckets; 0 without words."""
+    if not ratios:
+        return F.lit(0.0)
+    weights = F.map_from_arrays(F.lit([*ratios]), F.lit([*ratios.values()]))
+    return let(word_buckets(text), lambda found: F.coalesce(F.try_divide(F.aggregate(
+        F.filter(found, lambda b: b.isin(*ratios)), F.lit(0.0), lambda total, b: total + F.element_at(weights, b)), F.size(found)), F.lit(0.0)))
+
+
+def judgement(text: Column, log_ratios: list[float], toxic_ratios: dict[int, float] | None = None) -> Column:
+    """A struct of the statistics of a text, its score, its toxicity and the verdict ``kept``."""
     stats = let(words(text), lambda found: F.struct(
         *(c.alias(name) for name, c in text_statistics(text, found).items()), score(found, log_ratios).alias("score"),
-        n_toxic.alias("n_toxic")))
+        toxicity(text, toxic_ratios or {}).alias("toxicity")))
 
     def verdict(s: Column) -> Column:
         failed = (s.n_words < MIN_WORDS) | (100 * s.n_repeat_words > MAX_REPEATED_PERCENT * s.n_words)
-        toxic = 100 * s.n_toxic > MAX_TOXIC_PERCENT * s.n_words
         return F.struct(*(s[name].alias(name) for name in (
-            "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score")),
-            failed.alias("base_failed"), (~failed & ~toxic & (s.score >= MIN_SCORE)).alias("kept"))
+            "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score", "toxicity")),
+            failed.alias("base_failed"), (~failed & (s.toxicity <= MAX_TOXICITY) & (s.score >= MIN_SCORE)).alias("kept"))
 
     return let(stats, verdict)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with their columns."""
-    return docs.where(judgement(F.col("text"), fit_log_ratios(docs, labels), fit_toxic_words(docs, labels)).kept)
+    return docs.where(judgement(F.col("text"), fit_log_ratios(docs, labels), fit_toxic_ratios(docs, labels)).kept)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics, score and verdict of every document."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = corpus_table(spark, data_dir, "labels")
-    verdict = judgement(F.col("text"), fit_log_ratios(docs, labels), fit_toxic_words(docs, labels))
+    verdict = judgement(F.col("text"), fit_log_ratios(docs, labels), fit_toxic_ratios(docs, labels))
     return docs.select("doc_id", verdict.alias("quality")).select("doc_id", *(f"quality.{c}" for c in (
-        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")))
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score", "toxicity")))
