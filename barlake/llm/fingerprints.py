@@ -1,11 +1,13 @@
 """Document fingerprints: Merkle trees over pieces, paragraphs and sections.
 
-Sections end at blank lines, paragraphs at line ends, and pieces hold up to eight words. A node's hash
-covers its children, so two texts are equal when their roots are, and where they differ the branches
-with different hashes lead to the edits. The fingerprint is the root with the short hashes of all
-pieces in tree order; likeness compares the pieces of two fingerprints.
-
-Null texts count as empty; an empty text has one empty section. Equal texts have equal fingerprints.
+Sections end at blank lines, paragraphs at line ends, and pieces at words chosen by their hash, one in eight.
+A piece therefore depends on its own words alone: a word put in changes the piece around it and no other.
+A node's hash covers its children, so two texts are equal when their roots are, and where they differ the
+branches with different hashes lead to the edits. The fingerprint is the root with its leaves, the hashes of
+the pieces, in tree order, from which the branches between follow. Likeness is the share of equal leaves.
+
+Null texts count as empty; an empty text has one empty section. Long texts are covered whole. Equal texts have
+equal fingerprints, so repeated rows do too; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -17,16 +19,28 @@ from barlake.llm.columns import let
 from barlake.llm.tables import corpus_table, shuffle_partitions
 
 BLANK_LINE = r"\n[\x20\t\r]*\n"
-PIECE = r"\s*+(?:\S++\s*+){1,8}+|\s++"
+# A word with the white space after it, or the white space that a paragraph begins with.
+TOKEN = r"\S++\s*+|\s++"
+WORDS_A_PIECE = 8
 PIECE_DIGITS = 10
 
 
+def pieces(paragraph: Column) -> Column:
+    """The text of a paragraph, cut after the words whose hash is a multiple of ``WORDS_A_PIECE``."""
+    tokens = F.regexp_extract_all(paragraph, F.lit(TOKEN), F.lit(0))
+    ends = lambda found: F.array_compact(F.transform(found, lambda w, i: F.when(
+        (F.xxhash64(F.rtrim(w)).bitwiseAND(F.lit(WORDS_A_PIECE - 1)) == 0) | (i == F.size(found) - 1), i + 1)))
+    between = lambda found: let(ends(found), lambda at: F.transform(at, lambda end, k: let(
+        F.when(k > 0, F.get(at, F.greatest(k - 1, F.lit(0)))).otherwise(0),
+        lambda start: F.array_join(F.slice(found, start + 1, end - start), ""))))
+    return let(tokens, between)
+
+
 def merkle_tree(text: Column) -> Column:
     """array<struct<hash, paragraphs: array<struct<hash, pieces: array<string>>>>>, a section each."""
-    short = lambda piece: F.right(F.lpad(F.hex(F.xxhash64(piece)), 16, "0"), F.lit(PIECE_DIGITS))
-    paragraph = lambda line: F.struct(
-        F.sha2(line, 256).alias("hash"),
-        F.transform(F.regexp_extract_all(line, F.lit(PIECE), F.lit(0)), short).alias("pieces"))
+    leaf = lambda piece: F.lpad(F.hex(F.xxhash64(piece)), 16, "0")
+    paragraph = lambda line: let(F.transform(pieces(line), leaf), lambda leaves: F.struct(
+        F.sha2(F.array_join(leaves, ""), 256).alias("hash"), leaves.alias("pieces")))
     section = lambda paragraphs: F.struct(
         F.sha2(F.array_join(paragraphs.hash, ""), 256).alias("hash"), paragraphs.alias("paragraphs"))
     return F.transform(F.split(F.coalesce(text, F.lit("")), BLANK_LINE, -1),
@@ -40,7 +54,7 @@ def fingerprint(text: Column) -> Column:
     """
     text = F.coalesce(text, F.lit(""))
     leaves = lambda tree: F.array_join(F.transform(tree, lambda s: F.array_join(
-        F.transform(s.paragraphs, lambda p: F.array_join(p.pieces, ".")), ",")), ";")
+        F.transform(s.paragraphs, lambda p: F.array_join(F.transform(p.pieces, lambda x: F.right(x, F.lit(PIECE_DIGITS))), ".")), ",")), ";")
     return let(merkle_tree(text), lambda tree: F.concat(
         F.sha2(F.concat(F.array_join(tree.hash, ""), F.sha2(text, 256)), 256), F.lit(":"), leaves(tree)))
 
