@@ -95,15 +95,18 @@ def orphan_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_result_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Recompute the four result tables from landed history and write them.
 
-    History is first reduced to one bar per (symbol, id) (revisions win), then the
-    per-bar means and trends, the monthly volumes and the five-day surge windows
-    are written with overwrite, so a rerun leaves every table as it was. Returns the
+    History is first reduced to one bar per (symbol, id) (revisions win) and these bars are
+    written once, for all four tables to read. The per-bar means and trends, the monthly
+    volumes and the five-day surge windows are written with overwrite, so a rerun leaves
+    every table as it was. Returns the
     row count of each written table, read back from storage.
     """
 
     use_utc(spark)
-    folder = folder or run_folder(spark, "backfill")
-    bars = hist.revised_history(table(spark, data_dir, "bar_history"))
+    work = run_folder(spark, "backfill")
+    folder = folder or work
+    overwrite_table(hist.revised_history(table(spark, data_dir, "bar_history")), f"{work}/bars")
+    bars = spark.read.parquet(f"{work}/bars")
     outputs = {
         "avg_by_day": bars.select("symbol", "id", "time",
                                   ohlc_mean(F.col("open"), F.col("high"), F.col("low"), F.col("close")).alias("avg_by_day")),
