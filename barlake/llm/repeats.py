@@ -159,11 +159,12 @@ def undecided(found: Positions) -> tuple[Positions, np.ndarray, np.ndarray]:
 
 def _deal(found: Positions, parts: int) -> pa.RecordBatch:
     """Positions as one row for each part, which their short rank decides."""
-    part = (found.name % np.uint32(parts)).astype(np.int32)
-    order = np.argsort(part, kind="stable")
-    used, starts = np.unique(part[order], return_index=True)
-    ends = np.r_[starts[1:], len(part)].astype(np.int64)
-    columns = [[column[order][a:b].tobytes() for a, b in zip(starts, ends)] for column in found]
+    part = (found.name % np.uint32(parts)).astype(np.min_scalar_type(parts))
+    found = found.take(np.argsort(part, kind="stable"))
+    sizes = np.bincount(part, minlength=parts)
+    used = np.flatnonzero(sizes)
+    ends = np.cumsum(sizes)[used]
+    columns = [[column[a:b].tobytes() for a, b in zip(ends - sizes[used], ends)] for column in found]
     return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)],
                                       names=["part", *Positions._fields])
 
@@ -221,6 +222,24 @@ def _bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+def _spans(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row number, start and end of every span in a column of lists."""
+    start, end = (x.to_numpy(zero_copy_only=False) for x in column.flatten().flatten())
+    return np.repeat(np.arange(len(column)), column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)), start, end
+
+
+def runs_of(sizes: np.ndarray, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The maximal runs that spans cover in rows of these sizes: first run of each row and of the end, starts, ends."""
+    base = np.cumsum(sizes + 1) - sizes - 1  # a gap after each row, so that no run reaches into the next
+    start, end = (base[row] + np.clip(x, 0, sizes[row]) for x in (start, end))
+    order = np.argsort(start, kind="stable")
+    row, start, end = row[order], start[order], np.maximum.accumulate(end[order])
+    apart = start[1:] > end[:-1]
+    first, last = (np.flatnonzero(np.r_[edges][: len(row)]) for edges in ((True, apart), (apart, True)))
+    row = row[first]
+    return np.searchsorted(row, np.arange(len(sizes) + 1)), start[first] - base[row], end[last] - base[row]
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc``, ``version`` and ``spans`` (start, end) of the bytes to remove, for rows of ``doc``, ``version``, ``text``.
 
@@ -235,10 +254,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for doc, version, text, at in zip(*(batch.column(i).to_pylist() for i in (0, 1)), _bytes(batch.column(2)), batch.column(3).to_pylist()):
-                starts = np.unique(np.concatenate([np.arange(a["start"], a["end"] + 1) for a in at]))
-                starts = starts[(starts >= 0) & (starts <= len(text) - length)]
+            found, texts = [], _bytes(batch.column(2))
+            row, start, end = _spans(batch.column(3))
+            sizes = np.array([max(0, len(text) - length + 1) for text in texts], np.int64)
+            runs, start, end = runs_of(sizes, row, start, end + 1)
+            for doc, version, text, a, b in zip(*(batch.column(i).to_pylist() for i in (0, 1)), texts, runs[:-1], runs[1:]):
+                starts = np.concatenate([np.arange(*run) for run in zip(start[a:b], end[a:b])])
                 for low in range(0, len(text), PART_BYTES):
                     here = starts[(starts >= low) & (starts < low + PART_BYTES)] - low
                     if here.size:
@@ -255,16 +276,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
 
-def cut(text: bytes, spans: list[dict] | None) -> tuple[bytes, list[tuple[int, int]]]:
-    """The bytes outside ``spans``, and the maximal removed runs."""
-    runs: list[tuple[int, int]] = []
-    for start, end in sorted((max(0, s["start"]), min(len(text), s["end"])) for s in spans or ()):
-        if runs and start <= runs[-1][1]:
-            runs[-1] = runs[-1][0], max(runs[-1][1], end)
-        else:
-            runs.append((start, end))
-    edges = [0, *(x for run in runs for x in run), len(text)]
-    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), runs
+def cut(text: bytes, starts: list[int], ends: list[int]) -> bytes:
+    """The bytes outside the runs from ``starts`` to ``ends``."""
+    return b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)])) if starts else text
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False) -> DataFrame:
@@ -279,12 +293,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False)
 
     def trimmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cuts = [cut(text, s) for text, s in zip(_bytes(batch.column(1)), batch.column(2).to_pylist())]
-            kept, runs = zip(*cuts) if cuts else ((), ())
-            texts = pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
+            texts = _bytes(batch.column(1))
+            runs, start, end = runs_of(np.fromiter(map(len, texts), np.int64, len(texts)), *_spans(batch.column(2)))
+            starts, ends = start.tolist(), end.tolist()
+            kept = [cut(text, starts[a:b], ends[a:b]) for text, a, b in zip(texts, runs[:-1].tolist(), runs[1:].tolist())]
+            removed = pa.StructArray.from_arrays([pa.array(start), pa.array(end)], names=["start", "end"])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), texts, pa.array(
-                    [[{"start": a, "end": b} for a, b in r] for r in runs], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
+                [batch.column(0), pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()) if as_text else pa.array(kept, pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(runs, pa.int32()), removed)],
                 names=["row", "kept", "removed"])
 
     # The text travels once, inside the row.
